@@ -1,24 +1,5 @@
 """The analyses: one function per query over DataFrames, and jobs over a table folder.
 
-Each query with an exact answer also ships a DuckDB statement, ``NAME.sql``
-beside its module, that states the same result over the same tables
-registered as views under their names.  :func:`reference_sql` returns it.
+A ``*_job(spark, root)`` function reads the tables it needs from the folder
+``root`` (one Parquet table per name) and returns the query's lazy result.
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """The DuckDB statement that states query ``name``'s result."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    """Names of all queries that have a reference statement."""
-    return sorted(
-        p.name[: -len(".sql")]
-        for p in resources.files(__name__).iterdir()
-        if p.name.endswith(".sql")
-    )

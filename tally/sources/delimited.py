@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _CORRUPT = "_corrupt_record"
+# ISO text to the microsecond, with and without a zone offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Stands for NULL while parsing; see read_delimited.
+NULL_MARKER = "\u0000"
 
 
 @dataclass
@@ -40,8 +45,14 @@ def read_delimited(
     field); pass ``multiLine='true'`` for quoted line breaks.  An empty
     unquoted field reads as NULL and a quoted empty field as ''.
     """
-    reader = spark.read.option("header", header).option("sep", sep)
-    reader = reader.option("escape", '"').option("emptyValue", "")
+    reader = spark.read.option("header", header).option("sep", sep).option("escape", '"')
+    # An unquoted empty field is NULL and a quoted empty field is ''.  The
+    # reader's null marker must differ from '' for the two to stay apart, so
+    # it is a control character that text columns do not hold.
+    reader = reader.option("nullValue", NULL_MARKER).option("emptyValue", "")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    reader = reader.option("timestampFormat", TIMESTAMP_FORMAT)
+    reader = reader.option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is None:
@@ -77,11 +88,14 @@ def read_delimited_checked(
         enforceSchema="false",
         **options,
     ).withColumn("_source_file", F.input_file_name())
-    # The scan is shared by both outputs; cache so a bad file is parsed once.
     bad = F.col(_CORRUPT).isNotNull()
     rows = raw.filter(~bad).drop(_CORRUPT, "_source_file")
+    # The partly parsed fields stay beside the raw text: they help to see
+    # which field failed, and Spark cannot scan the raw-text column alone.
     rejected = raw.filter(bad).select(
-        F.col("_source_file").alias("file"), F.col(_CORRUPT).alias("raw")
+        F.col("_source_file").alias("file"),
+        F.col(_CORRUPT).alias("raw"),
+        *[F.col(f.name) for f in schema.fields],
     )
     return Loaded(rows=rows, rejected=rejected)
 
@@ -108,6 +122,9 @@ def write_delimited(
         .option("quoteAll", False)
         .option("emptyValue", '""')
         .option("nullValue", "")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
         .csv(path)
     )

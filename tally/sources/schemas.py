@@ -9,7 +9,7 @@ DELIVERIES_DDL = (
     "match_id bigint, inning int, over_no int, ball int, batting_team string, "
     "bowling_team string, batter string, non_striker string, bowler string, "
     "batter_runs int, extra_runs int, extras_kind string, total_runs int, "
-    "player_out string, wicket_kind string, fielder string, ingest_ts timestamp"
+    "player_out string, wicket_kind string, fielder string, ingest_ts timestamp_ntz"
 )
 MATCHES_DDL = (
     "match_id bigint, league string, season int, match_date date, city string, "
@@ -29,7 +29,14 @@ ACCOUNT_HOLDERS_DDL = (
     "poutcome string, subscribed string"
 )
 
+MATCH_UPDATES_DDL = (
+    "update_id bigint, match_id bigint, op string, season int, city string, "
+    "team1 string, team2 string, toss_winner string, toss_decision string, "
+    "winner string, mom string, is_final int, updated_at timestamp_ntz"
+)
+
 DDL = {
+    "match_updates": MATCH_UPDATES_DDL,
     "deliveries": DELIVERIES_DDL,
     "matches": MATCHES_DDL,
     "titles": TITLES_DDL,
