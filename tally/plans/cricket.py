@@ -22,8 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions import round_ratio
+from tally.operators.graph import pagerank
 from tally.operators.ranking import first_per_key, max_per_group, top_dense_ranks
-from tally.sources import read_table
+from tally.operators.ratings import elo_ratings, independent_groups
+from tally.operators.streaks import longest_streaks
+from tally.sources import read_table, work_root
 
 
 # ---------------------------------------------------------------- joins
@@ -308,6 +311,73 @@ def cross_labels(teams: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def winning_streaks(matches: DataFrame) -> DataFrame:
+    """Per team, the longest run of consecutive wins in date order -> team, longest_streak, streak_end.
+
+    A team's matches are those it is team1 or team2 in, ordered by date
+    then match id; a loss, tie or no result ends a run.  ``streak_end`` is
+    the last match of the earliest longest run (NULL when the team never
+    won).
+    """
+    games = _team_matches(matches).withColumn("won", F.col("winner") == F.col("team"))
+    return longest_streaks(games, "team", "match_date", "match_id", "won")
+
+
+def team_elo_ratings(matches: DataFrame, start: float = 1500.0, k_factor: float = 32.0) -> DataFrame:
+    """Each team's Elo rating after replaying decided and tied matches in date order.
+
+    Replayed: result 'normal' with a winner equal to team1 or team2, and
+    result 'tie'.  Teams start at ``start``; both ratings move by
+    ``k_factor * (actual - expected)``.  Leagues are replayed in parallel
+    when no team plays in two of them.  Teams without a rated match keep
+    ``start`` with 0 matches.
+    """
+    decided = (F.col("result") == "normal") & (
+        (F.col("winner") == F.col("team1")) | (F.col("winner") == F.col("team2"))
+    )
+    games = matches.filter(decided | (F.col("result") == "tie")).select(
+        "league",
+        "match_date",
+        "match_id",
+        F.col("team1").alias("team_a"),
+        F.col("team2").alias("team_b"),
+        F.when(F.col("result") == "tie", F.lit(0.5))
+        .when(F.col("winner") == F.col("team1"), F.lit(1.0))
+        .otherwise(F.lit(0.0))
+        .alias("score_a"),
+    )
+    ratings = elo_ratings(independent_groups(games, "league"), "_group", ["match_date", "match_id"], start, k_factor)
+    teams = _team_matches(matches).select("team").distinct()
+    return teams.join(ratings, "team", "left").select(
+        "team",
+        F.coalesce(F.col("rating"), F.lit(float(start))).alias("rating"),
+        F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"),
+    )
+
+
+def team_pagerank(matches: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Teams ranked by PageRank where each loss links the loser to the winner -> team, score.
+
+    Nodes are the teams named in team1 or team2; a match whose winner is
+    one of its teams adds weight 1 to the edge from the other team.
+    """
+    work_root(matches.sparkSession)
+    decided = matches.filter((F.col("winner") == F.col("team1")) | (F.col("winner") == F.col("team2")))
+    edges = decided.select(
+        F.when(F.col("winner") == F.col("team1"), F.col("team2")).otherwise(F.col("team1")).alias("src"),
+        F.col("winner").alias("dst"),
+        F.lit(1).alias("weight"),
+    )
+    nodes = _team_matches(matches).select(F.col("team").alias("node"))
+    scores = pagerank(nodes, edges, damping=damping)
+    return scores.select(F.col("node").alias("team"), "score")
+
+
+def approx_distinct_batters(md: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct batters per season (HyperLogLog++, relative error ``rsd``)."""
+    return md.groupBy("season").agg(F.approx_count_distinct("batter", rsd).alias("batters_est"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -398,3 +468,19 @@ def toss_decision_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_labels_job(spark: SparkSession, root: str) -> DataFrame:
     return cross_labels(read_table(spark, root, "teams"), read_table(spark, root, "matches"))
+
+
+def winning_streaks_job(spark: SparkSession, root: str) -> DataFrame:
+    return winning_streaks(read_table(spark, root, "matches"))
+
+
+def team_elo_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    return team_elo_ratings(read_table(spark, root, "matches"))
+
+
+def team_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
+    return team_pagerank(read_table(spark, root, "matches"))
+
+
+def approx_distinct_batters_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_distinct_batters(_joined(spark, root))

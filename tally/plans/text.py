@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions import word_tokens
+from tally.operators.sketches import heavy_hitters
 from tally.operators.summary import stacked_value_counts
 from tally.sources import read_table
 
@@ -55,6 +56,17 @@ def top_words_per_doc(lines: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def approx_heavy_words(lines: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
+    """Words making up at least ``support`` of all words, found in one bounded-memory pass.
+
+    Words are case folded, with no empty word.  Each listed word's
+    ``est_count`` is at most ``error`` times the word total below its true
+    count.
+    """
+    found = heavy_hitters(words(lines, keep_empty=False), "word", support, error)
+    return found.select(F.col("item").alias("word"), "est_count")
+
+
 def parse_fields(lines: DataFrame, column: str = "line", keep=("line_id",)) -> DataFrame:
     """Split each line on single spaces into its first three fields -> col1, col2, col3.
 
@@ -103,3 +115,7 @@ def parse_fields_job(spark: SparkSession, root: str) -> DataFrame:
 
 def column_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return column_profile(parse_fields(read_table(spark, root, "status_lines"), keep=()))
+
+
+def approx_heavy_words_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_heavy_words(_doc_lines(spark, root))
