@@ -83,9 +83,12 @@ def toss_and_economy_report(
     )
 
 
-def read_titles_csv(spark: SparkSession, path: str) -> Loaded:
-    """The title catalogue CSV, values kept exactly; unparsable rows set aside."""
-    return read_delimited_checked(spark, path, schema_of("titles"))
+def read_titles_csv(spark: SparkSession, path: str, staging: str) -> Loaded:
+    """The title catalogue CSV, values kept exactly; unparsable rows set aside.
+
+    ``staging`` is a new folder that receives the parsed file once.
+    """
+    return read_delimited_checked(spark, path, schema_of("titles"), staging)
 
 
 def catalogue_genre_report(spark: SparkSession, titles_path: str) -> DataFrame:

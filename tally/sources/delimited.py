@@ -66,6 +66,7 @@ def read_delimited_checked(
     spark: SparkSession,
     path: str | list[str],
     schema: StructType | str,
+    staging: str,
     sep: str = ",",
     **options: str,
 ) -> Loaded:
@@ -73,30 +74,27 @@ def read_delimited_checked(
 
     A row fails when a field does not parse as its declared type or the
     field count is wrong.  Failed rows go to ``rejected`` with the file they
-    came from and their raw text; they never reach ``rows``.
+    came from and their raw text; they never reach ``rows``.  The files are
+    parsed once, into the new Parquet folder ``staging``, and both outputs
+    read from there.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     with_raw = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
-    raw = read_delimited(
+    parsed = read_delimited(
         spark,
         path,
         schema=with_raw,
         sep=sep,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=_CORRUPT,
-        enforceSchema="false",
         **options,
-    ).withColumn("_source_file", F.input_file_name())
+    ).select(*[f.name for f in with_raw.fields], F.col("_metadata.file_path").alias("_source_file"))
+    parsed.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.parquet(staging)
     bad = F.col(_CORRUPT).isNotNull()
-    rows = raw.filter(~bad).drop(_CORRUPT, "_source_file")
-    # The partly parsed fields stay beside the raw text: they help to see
-    # which field failed, and Spark cannot scan the raw-text column alone.
-    rejected = raw.filter(bad).select(
-        F.col("_source_file").alias("file"),
-        F.col(_CORRUPT).alias("raw"),
-        *[F.col(f.name) for f in schema.fields],
-    )
+    rows = staged.filter(~bad).drop(_CORRUPT, "_source_file")
+    rejected = staged.filter(bad).select(F.col("_source_file").alias("file"), F.col(_CORRUPT).alias("raw"))
     return Loaded(rows=rows, rejected=rejected)
 
 

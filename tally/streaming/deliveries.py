@@ -28,10 +28,12 @@ WINDOW_COLUMNS = ["window_start", "window_end", "batting_team", "balls", "runs"]
 
 def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The delivery feed at ``source`` (a folder of Parquet files) as a stream."""
-    reader = spark.readStream.schema(schema_of("deliveries"))
+    schema = schema_of("deliveries")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source(spark, source))
+    # Only the declared columns: folder names such as part=2 add none.
+    return reader.parquet(stream_source(spark, source)).select(*schema.fieldNames())
 
 
 def _with_event_time(feed: DataFrame, delay: str) -> DataFrame:
@@ -127,8 +129,10 @@ def late_ball_watermark(
     """Final window totals, dropping deliveries that arrive after their window closed.
 
     Runs :func:`window_totals` in append mode: a window is emitted once,
-    when the watermark passes its end, and a delivery whose window is
-    already behind the watermark is dropped.  Windows still open when the
+    when the watermark (latest arrival seen minus ``delay``) passes its
+    end.  A delivery whose window was already emitted is dropped and
+    counted in the stream's ``numRowsDroppedByWatermark``; one whose window
+    is still held may be merged into it.  Windows still open when the
     available input ends are not emitted; they stay in the checkpoint for
     the next run.  Returns the emitted windows.
     """
@@ -194,11 +198,10 @@ def ingest_delivery_feed(
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt)
-        .option("enforceSchema", False)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    feed = reader.csv(source).withColumn("_file", F.col("_metadata.file_path"))
+    feed = reader.csv(source).select(*schema.fieldNames(), F.col("_metadata.file_path").alias("_file"))
     fields = [f.name for f in schema_of("deliveries").fields]
 
     def load(batch: DataFrame, batch_id: int) -> None:

@@ -35,7 +35,7 @@ def streaming_word_count(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = stream_word_counts(reader.parquet(stream_source(spark, source)))
+    counts = stream_word_counts(reader.parquet(stream_source(spark, source)).select("line"))
     writer = counts.writeStream.outputMode("update").foreachBatch(publish_updates(out))
     run_available(writer, checkpoint)
     return read_latest(spark, out, ["word"], ["word", "count"])
