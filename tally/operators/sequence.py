@@ -1,25 +1,70 @@
-"""Operators over ordered lists stored as rows (a group key and a position)."""
+"""Operators over ordered lists stored as rows (a list key, a position, a value).
+
+A window over a whole list would send the list to one task, so a list
+holding a large share of all rows would stall the job.  Each list is cut
+instead into position ranges of about ``chunk_rows`` rows (from its row
+count and its position span), the rows are repartitioned by (list, range),
+and windows run inside ranges.  A second window over the range summaries,
+a few rows per list, carries each range's last value and its running row
+count to the next range, so results equal those of one window per list.
+Lists shorter than ``chunk_rows`` form a single range.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+CHUNK_ROWS = 1_000_000
+
+
+def _chunked(df: DataFrame, by: str, order: str, chunk_rows: int) -> DataFrame:
+    """``df`` with ``_chunk`` (a position range of its list) and ``_rn`` (row in the range)."""
+    if chunk_rows < 1:
+        raise ValueError("chunk_rows must be positive")
+    stats = df.groupBy(F.col(by).alias("_by")).agg(
+        F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count("*").alias("_n")
+    )
+    span = F.col("_hi") - F.col("_lo") + 1
+    width = F.greatest(F.lit(1), F.ceil(span * F.lit(chunk_rows) / F.col("_n")))
+    stats = stats.select("_by", "_lo", width.cast("long").alias("_width"))
+    tagged = df.join(stats, F.col(by).eqNullSafe(F.col("_by"))).withColumn(
+        "_chunk", F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long")
+    ).drop("_by", "_lo", "_width")
+    # Partition on both keys, so a long list is spread over many tasks.
+    tagged = tagged.repartition(by, "_chunk")
+    in_chunk = Window.partitionBy(by, "_chunk").orderBy(order)
+    return tagged.withColumn("_rn", F.row_number().over(in_chunk))
+
 
-def consecutive_flags(df: DataFrame, by: str, order: str, value: str) -> DataFrame:
+def consecutive_flags(
+    df: DataFrame, by: str, order: str, value: str, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Add ``is_consecutive``: ``value`` equals the previous row's ``value`` plus 1.
 
     False when both are non-NULL and it does not; NULL on each list's first
-    row or when either value is NULL.  ``order`` must be unique within ``by``.
+    row or when either value is NULL.  ``order`` must be unique within ``by``
+    and never NULL.
     """
-    w = Window.partitionBy(by).orderBy(order)
-    prev = F.lag(value).over(w)
-    return df.withColumn("is_consecutive", F.col(value) == prev + 1)
+    rows = _chunked(df, by, order, chunk_rows)
+    in_chunk = Window.partitionBy(by, "_chunk").orderBy(order)
+    rows = rows.withColumn("_prev", F.lag(value).over(in_chunk))
+    last = rows.groupBy(by, "_chunk").agg(F.max(F.struct(F.col(order), F.col(value))).alias("_last"))
+    across = Window.partitionBy(by).orderBy("_chunk")
+    carried = last.select(by, "_chunk", F.lag(F.col(f"_last.{value}")).over(across).alias("_carry"))
+    joined = rows.join(carried, [by, "_chunk"])
+    prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev"))
+    out = joined.withColumn("is_consecutive", F.col(value) == prev + 1)
+    return out.drop("_chunk", "_rn", "_prev", "_carry")
 
 
-def drop_nth(df: DataFrame, by: str, order: str, n: int) -> DataFrame:
+def drop_nth(df: DataFrame, by: str, order: str, n: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Remove the ``n``th row (counting from 1) of each list; shorter lists are unchanged."""
     if n < 1:
         raise ValueError("n counts from 1")
-    w = Window.partitionBy(by).orderBy(order)
-    return df.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") != n).drop("_pos")
+    rows = _chunked(df, by, order, chunk_rows)
+    sizes = rows.groupBy(by, "_chunk").agg(F.count("*").alias("_size"))
+    across = Window.partitionBy(by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(by, "_chunk", F.coalesce(F.sum("_size").over(across), F.lit(0)).alias("_before"))
+    joined = rows.join(offsets, [by, "_chunk"])
+    return joined.filter(F.col("_before") + F.col("_rn") != n).drop("_chunk", "_rn", "_before")

@@ -129,3 +129,26 @@ def test_top_scores(spark):
         (4, "Twice", 9),
         (5, "Nulls", None),
     ]
+
+
+def test_chunked_lists_equal_one_window_per_list(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tally.operators import sequence
+
+    rng = random.Random(5)
+    data = []
+    for grp, size in ((1, 400), (2, 3), (3, 1), (4, 57)):  # list 1 holds most rows
+        pos = sorted(rng.sample(range(10_000), size))
+        for p in pos:
+            data.append((grp, p, None if rng.random() < 0.05 else rng.choice([0, 1, 1, 1, 2, 5])))
+    df = spark.createDataFrame(data, "grp long, pos long, v int")
+    w = Window.partitionBy("grp").orderBy("pos")
+    want_flags = rows(df.withColumn("is_consecutive", F.col("v") == F.lag("v").over(w) + 1))
+    want_drop = rows(df.withColumn("r", F.row_number().over(w)).filter("r <> 6").drop("r"))
+    for chunk_rows in (7, 50, 1_000_000):
+        assert same_rows(rows(sequence.consecutive_flags(df, "grp", "pos", "v", chunk_rows)), want_flags)
+        assert same_rows(rows(sequence.drop_nth(df, "grp", "pos", 6, chunk_rows)), want_drop)
