@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions import parse_year, split_list
+from tally.functions import parse_year, round_ratio, split_list
 from tally.sources import read_table
 
 PASS_THROUGH = ("show_id", "kind", "title", "release_year", "rating", "duration")
@@ -90,6 +90,43 @@ def country_title_counts(titles: DataFrame) -> DataFrame:
     )
 
 
+# Duration text: "<n> min" for films, "<n> Season" or "<n> Seasons" for shows.
+DURATION_PATTERN = r"^(\d{1,9}) (min|Seasons?)$"
+
+
+def title_duration_profile(titles: DataFrame) -> DataFrame:
+    """Per kind and duration unit: titles, shortest, longest and mean length.
+
+    ``unit`` is ``minutes`` or ``seasons`` as read from ``duration``; titles
+    whose duration does not read (other words, extra spaces, no number)
+    form the group with a NULL unit and NULL lengths, so they are counted,
+    not dropped.  ``mean_value`` is two places half to even, from the
+    exact sum.
+    """
+    unit_text = F.regexp_extract("duration", DURATION_PATTERN, 2)
+    unit = F.when(unit_text == "min", F.lit("minutes")).when(unit_text != "", F.lit("seasons"))
+    value = F.when(unit_text != "", F.regexp_extract("duration", DURATION_PATTERN, 1).cast("long"))
+    return (
+        titles.select("kind", unit.alias("unit"), value.alias("_value"))
+        .groupBy("kind", "unit")
+        .agg(
+            F.count("*").alias("titles"),
+            F.min("_value").alias("min_value"),
+            F.max("_value").alias("max_value"),
+            F.sum("_value").alias("_total"),
+            F.count("_value").alias("_parsed"),
+        )
+        .select(
+            "kind",
+            "unit",
+            "titles",
+            "min_value",
+            "max_value",
+            round_ratio("_total", "_parsed").alias("mean_value"),
+        )
+    )
+
+
 def _titles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "titles")
 
@@ -112,3 +149,7 @@ def genre_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def country_title_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return country_title_counts(_titles(spark, root))
+
+
+def title_duration_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return title_duration_profile(_titles(spark, root))

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions import round_ratio
@@ -230,6 +230,59 @@ def economy_leaders(
     )
 
 
+# Dismissal kinds that the laws of cricket credit to the bowler.
+BOWLER_WICKET_KINDS = ("bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket")
+
+# Extras that are charged to the bowler and do not count as a legal ball.
+BOWLER_EXTRAS = ("wides", "noballs")
+
+
+def _is_legal_ball() -> Column:
+    return F.coalesce(~F.col("extras_kind").isin(*BOWLER_EXTRAS), F.lit(True))
+
+
+def bowler_season_summary(md: DataFrame) -> DataFrame:
+    """Per season and bowler: legal balls, runs conceded, wickets and economy.
+
+    A legal ball is any delivery that is not a wide or a no-ball.  Runs
+    conceded are the batters' runs plus wide and no-ball extras (byes and
+    leg byes are not charged to the bowler).  Wickets count dismissals of a
+    kind credited to the bowler, so run outs are left out.  ``economy`` is
+    runs per six legal balls, two places half to even, which counts every
+    match's overs separately.  One aggregate, combined map-side.
+    """
+    charged = F.when(F.col("extras_kind").isin(*BOWLER_EXTRAS), F.col("extra_runs")).otherwise(F.lit(0))
+    wicket = (F.col("player_out") != "NA") & F.col("wicket_kind").isin(*BOWLER_WICKET_KINDS)
+    return (
+        md.groupBy("season", "bowler")
+        .agg(
+            F.count_if(_is_legal_ball()).alias("legal_balls"),
+            (F.sum("batter_runs") + F.sum(charged)).cast("long").alias("runs_conceded"),
+            F.count_if(wicket).alias("wickets"),
+        )
+        .withColumn("economy", round_ratio("runs_conceded", "legal_balls", scale=6))
+    )
+
+
+def batting_partnerships(deliveries: DataFrame) -> DataFrame:
+    """Per match innings, runs added by each pair of batters while together.
+
+    The pair is unordered (``batter_a`` sorts before ``batter_b``), so balls
+    faced by either partner count.  ``runs`` sums total runs, extras
+    included; ``legal_balls`` leaves out wides and no-balls.  The match and
+    innings are part of the key, so one batter who faces a large share of
+    all balls still spreads over many groups.
+    """
+    a = F.least("batter", "non_striker")
+    b = F.greatest("batter", "non_striker")
+    return deliveries.groupBy(
+        "match_id", "inning", "batting_team", a.alias("batter_a"), b.alias("batter_b")
+    ).agg(
+        F.sum("total_runs").alias("runs"),
+        F.count_if(_is_legal_ball()).alias("legal_balls"),
+    )
+
+
 # ---------------------------------------------------------------- matches
 
 
@@ -297,6 +350,25 @@ def toss_decision_outcomes(matches: DataFrame) -> DataFrame:
     )
 
 
+def venue_toss_advantage(matches: DataFrame) -> DataFrame:
+    """Per venue, how often the toss winner won the decided matches played there.
+
+    Ties and no results (a NULL winner) are left out; ``decided`` is the
+    number of matches behind each share, so small samples can be read as
+    such.  Highest share first, then most matches.
+    """
+    return (
+        matches.filter(F.col("winner").isNotNull())
+        .groupBy("venue")
+        .agg(
+            F.count("*").alias("decided"),
+            F.count_if(F.col("toss_winner") == F.col("winner")).alias("toss_winner_won"),
+        )
+        .withColumn("toss_win_pct", round_ratio("toss_winner_won", "decided", scale=100))
+        .orderBy(F.desc("toss_win_pct"), F.desc("decided"), "venue")
+    )
+
+
 def cross_labels(teams: DataFrame, matches: DataFrame) -> DataFrame:
     """Every team code followed by every distinct season played -> label.
 
@@ -484,3 +556,15 @@ def team_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_batters_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_batters(_joined(spark, root))
+
+
+def bowler_season_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return bowler_season_summary(_joined(spark, root))
+
+
+def batting_partnerships_job(spark: SparkSession, root: str) -> DataFrame:
+    return batting_partnerships(read_table(spark, root, "deliveries"))
+
+
+def venue_toss_advantage_job(spark: SparkSession, root: str) -> DataFrame:
+    return venue_toss_advantage(read_table(spark, root, "matches"))

@@ -106,3 +106,28 @@ def test_top_balances_null_balance_ranks_last(spark):
 def test_client_field_profile(clients):
     got = {(lbl, v): c for v, c, lbl in rows(bank.client_field_profile(clients, fields=("job", "housing")))}
     assert got[("job", None)] == 1 and got[("housing", None)] == 1 and got[("job", "chef")] == 3
+
+
+def test_title_duration_profile_counts_unreadable_durations(spark):
+    from tally.plans import catalogue
+
+    titles = spark.createDataFrame(
+        [
+            ("Movie", "95 min"),
+            ("Movie", "100 min"),
+            ("Movie", "90  min"),
+            ("Movie", "min"),
+            ("TV Show", "1 Season"),
+            ("TV Show", "4 Seasons"),
+            ("TV Show", "2 seasons"),
+            ("TV Show", "12345678901 Seasons"),
+        ],
+        "kind string, duration string",
+    )
+    got = rows(catalogue.title_duration_profile(titles))
+    assert sorted(got, key=lambda r: (r[0], r[1] or "")) == [
+        ("Movie", None, 2, None, None, None),
+        ("Movie", "minutes", 2, 95, 100, 97.5),
+        ("TV Show", None, 2, None, None, None),
+        ("TV Show", "seasons", 2, 1, 4, 2.5),
+    ]

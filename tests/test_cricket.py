@@ -163,3 +163,71 @@ def test_cross_labels(spark):
     matches = spark.createDataFrame([(1,), (2,), (3,), (3,)], "season int")
     got = sorted(r[0] for r in rows(cricket.cross_labels(teams, matches)))
     assert got == sorted(f"{t}{s}" for t in "abcd" for s in (1, 2, 3))
+
+
+def test_bowler_season_summary_charges_wides_and_no_balls_only(spark):
+    md = spark.createDataFrame(
+        [
+            # season, bowler, batter_runs, extra_runs, extras_kind, player_out, wicket_kind
+            (2015, "b1", 4, 0, None, "NA", None),
+            (2015, "b1", 0, 1, "wides", "NA", None),
+            (2015, "b1", 1, 1, "noballs", "NA", None),
+            (2015, "b1", 0, 4, "byes", "NA", None),
+            (2015, "b1", 0, 1, "legbyes", "p1", "run out"),
+            (2015, "b1", 0, 0, None, "p2", "caught and bowled"),
+            (2015, "b1", 0, 0, None, None, None),
+            (2015, "b2", 0, 1, "wides", "NA", None),
+            (2016, "b1", 6, 0, None, "p3", "lbw"),
+        ],
+        "season int, bowler string, batter_runs int, extra_runs int, extras_kind string, "
+        "player_out string, wicket_kind string",
+    )
+    got = rows(cricket.bowler_season_summary(md))
+    # b1 in 2015: 5 legal balls; 4 + 1 + 1 + 1 runs charged (byes and leg byes are not).
+    assert same_rows(
+        got,
+        [
+            (2015, "b1", 5, 7, 1, 8.4),
+            (2015, "b2", 0, 1, 0, None),
+            (2016, "b1", 1, 6, 1, 36.0),
+        ],
+    )
+
+
+def test_batting_partnerships_pair_either_way_round(spark):
+    deliveries = spark.createDataFrame(
+        [
+            # match_id, inning, batting_team, batter, non_striker, total_runs, extras_kind
+            (1, 1, "A", "p1", "p2", 4, None),
+            (1, 1, "A", "p2", "p1", 1, None),
+            (1, 1, "A", "p2", "p1", 1, "wides"),
+            (1, 1, "A", "p1", "p3", None, None),
+            (1, 2, "B", "p1", "p2", 2, "byes"),
+        ],
+        "match_id long, inning int, batting_team string, batter string, non_striker string, "
+        "total_runs int, extras_kind string",
+    )
+    got = rows(cricket.batting_partnerships(deliveries))
+    assert same_rows(
+        got,
+        [
+            (1, 1, "A", "p1", "p2", 6, 2),
+            (1, 1, "A", "p1", "p3", None, 1),
+            (1, 2, "B", "p1", "p2", 2, 1),
+        ],
+    )
+
+
+def test_venue_toss_advantage(spark):
+    matches = spark.createDataFrame(
+        [
+            ("V1", "A", "A"),
+            ("V1", "A", "B"),
+            ("V1", "B", "B"),
+            ("V2", "A", None),
+            ("V3", "B", "A"),
+        ],
+        "venue string, toss_winner string, winner string",
+    )
+    got = rows(cricket.venue_toss_advantage(matches))
+    assert got == [("V1", 3, 2, 66.67), ("V3", 1, 0, 0.0)]
