@@ -369,17 +369,33 @@ def venue_toss_advantage(matches: DataFrame) -> DataFrame:
     )
 
 
-def cross_labels(teams: DataFrame, matches: DataFrame) -> DataFrame:
+# A side of the label product is broadcast only when it has at most this many rows.
+CROSS_BROADCAST_ROWS = 100_000
+
+
+def _at_most(df: DataFrame, rows: int) -> bool:
+    # Counts no further than one row past the bound.
+    return df.limit(rows + 1).count() <= rows
+
+
+def cross_labels(
+    teams: DataFrame, matches: DataFrame, broadcast_rows: int = CROSS_BROADCAST_ROWS
+) -> DataFrame:
     """Every team code followed by every distinct season played -> label.
 
-    The product is expected: its size is codes times seasons.  The season
-    side is one row per distinct season, so it is small and broadcast.
+    The product is what is asked for: its size is codes times seasons.
+    Whichever side a bounded count shows to hold at most ``broadcast_rows``
+    rows (seasons first) is broadcast, so the other side is never shuffled;
+    when both are larger, Spark pairs partitions of the two sides instead.
     """
+    codes = teams.select("team_code")
     seasons = matches.select("season").distinct()
-    return (
-        teams.select("team_code")
-        .crossJoin(F.broadcast(seasons))
-        .select(F.concat("team_code", F.col("season").cast("string")).alias("label"))
+    if _at_most(seasons, broadcast_rows):
+        seasons = F.broadcast(seasons)
+    elif _at_most(codes, broadcast_rows):
+        codes = F.broadcast(codes)
+    return codes.crossJoin(seasons).select(
+        F.concat("team_code", F.col("season").cast("string")).alias("label")
     )
 
 

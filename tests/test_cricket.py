@@ -161,8 +161,11 @@ def test_team_elo_ratings_two_matches(spark):
 def test_cross_labels(spark):
     teams = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "team_code string")
     matches = spark.createDataFrame([(1,), (2,), (3,), (3,)], "season int")
-    got = sorted(r[0] for r in rows(cricket.cross_labels(teams, matches)))
-    assert got == sorted(f"{t}{s}" for t in "abcd" for s in (1, 2, 3))
+    want = sorted(f"{t}{s}" for t in "abcd" for s in (1, 2, 3))
+    # 3 broadcasts the seasons, 2 the team codes, 1 neither side.
+    for bound in (3, 2, 1):
+        out = cricket.cross_labels(teams, matches, broadcast_rows=bound)
+        assert sorted(r[0] for r in rows(out)) == want
 
 
 def test_bowler_season_summary_charges_wides_and_no_balls_only(spark):
