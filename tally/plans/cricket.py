@@ -369,6 +369,90 @@ def venue_toss_advantage(matches: DataFrame) -> DataFrame:
     )
 
 
+# League points: a win, and a tie or a match without a result.
+WIN_POINTS = 2
+SHARED_POINTS = 1
+# Balls of a full twenty-over innings, charged to a side bowled out early.
+FULL_INNINGS_BALLS = 120
+
+
+def _innings_rates(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    # Per league, season and team: runs and balls for and against, over
+    # innings of matches with a result.  Deliveries are first reduced to one
+    # row per innings (a partial aggregate), then joined to the matches.
+    innings = deliveries.groupBy("match_id", "batting_team", "bowling_team", "inning").agg(
+        F.sum(F.coalesce(F.col("total_runs"), F.lit(0))).alias("runs"),
+        F.count_if(_is_legal_ball()).alias("balls"),
+        F.count_if(F.col("player_out") != "NA").alias("wickets"),
+    )
+    charged = F.when(
+        F.col("wickets") >= 10, F.greatest(F.col("balls"), F.lit(FULL_INNINGS_BALLS))
+    ).otherwise(F.col("balls"))
+    played = matches.filter(F.col("result") != "no result").select("match_id", "league", "season")
+    sides = innings.join(played, "match_id").select(
+        "league",
+        "season",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("batting_team").alias("team"),
+                    F.col("runs").alias("rf"),
+                    charged.alias("bf"),
+                    F.lit(0).cast("long").alias("ra"),
+                    F.lit(0).cast("long").alias("bb"),
+                ),
+                F.struct(
+                    F.col("bowling_team").alias("team"),
+                    F.lit(0).cast("long").alias("rf"),
+                    F.lit(0).cast("long").alias("bf"),
+                    F.col("runs").alias("ra"),
+                    charged.alias("bb"),
+                ),
+            )
+        ).alias("s"),
+    )
+    totals = sides.groupBy("league", "season", F.col("s.team").alias("team")).agg(
+        *[F.sum(f"s.{c}").alias(c) for c in ("rf", "bf", "ra", "bb")]
+    )
+    # 6 * (rf / bf - ra / bb) as one integer ratio, rounded exactly.
+    num = 6 * (F.col("rf") * F.col("bb") - F.col("ra") * F.col("bf"))
+    den = F.col("bf") * F.col("bb")
+    return totals.select("league", "season", "team", round_ratio(num, den, places=3).alias("net_run_rate"))
+
+
+def season_points_table(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per league, season and team: results, points and net run rate.
+
+    ``played`` counts the matches a team is listed in; ``won`` and ``lost``
+    those with a winner; ``tied`` and ``no_result`` follow ``result``.
+    ``points`` gives two for a win and one for a tie or no result.
+    ``net_run_rate`` is runs scored per six legal balls faced minus runs
+    conceded per six legal balls bowled, over matches with a result; a side
+    bowled out (ten wickets) is charged a full innings of 120 balls.  Three
+    places, half to even; NULL when a team has no balls on either side.
+    Highest points first within each league and season, then net run rate.
+    """
+    standings = (
+        _team_matches(matches)
+        .groupBy("league", "season", "team")
+        .agg(
+            F.count("*").alias("played"),
+            F.count_if(F.col("winner") == F.col("team")).alias("won"),
+            F.count_if(F.col("winner") != F.col("team")).alias("lost"),
+            F.count_if(F.col("result") == "tie").alias("tied"),
+            F.count_if(F.col("result") == "no result").alias("no_result"),
+        )
+        .withColumn(
+            "points",
+            WIN_POINTS * F.col("won") + SHARED_POINTS * (F.col("tied") + F.col("no_result")),
+        )
+    )
+    rates = _innings_rates(matches, deliveries)
+    return standings.join(rates, ["league", "season", "team"], "left").orderBy(
+        "league", "season", F.desc("points"), F.desc_nulls_last("net_run_rate"), "team"
+    )
+
+
 # A side of the label product is broadcast only when it has at most this many rows.
 CROSS_BROADCAST_ROWS = 100_000
 
@@ -584,3 +668,8 @@ def batting_partnerships_job(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_toss_advantage_job(spark: SparkSession, root: str) -> DataFrame:
     return venue_toss_advantage(read_table(spark, root, "matches"))
+
+
+def season_points_table_job(spark: SparkSession, root: str) -> DataFrame:
+    deliveries, matches = _tables(spark, root)
+    return season_points_table(matches, deliveries)

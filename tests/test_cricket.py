@@ -234,3 +234,33 @@ def test_venue_toss_advantage(spark):
     )
     got = rows(cricket.venue_toss_advantage(matches))
     assert got == [("V1", 3, 2, 66.67), ("V3", 1, 0, 0.0)]
+
+
+def test_season_points_table(spark):
+    matches = spark.createDataFrame(
+        [
+            (1, "L", 2020, "A", "B", "normal", "A"),
+            (2, "L", 2020, "B", "C", "tie", None),
+            (3, "L", 2020, "A", "C", "no result", None),
+        ],
+        "match_id long, league string, season int, team1 string, team2 string, result string, winner string",
+    )
+    ball = "match_id long, inning int, batting_team string, bowling_team string, total_runs int, extras_kind string, player_out string"
+    rows_ = []
+    # Match 1: A makes 12 off 6 legal balls (one wide adds a run, no legal ball).
+    rows_ += [(1, 1, "A", "B", 2, None, "NA")] * 5 + [(1, 1, "A", "B", 1, "wides", "NA"), (1, 1, "A", "B", 1, None, "NA")]
+    # B is bowled out: ten wickets in 12 legal balls, 6 runs, charged 120 balls.
+    rows_ += [(1, 2, "B", "A", 0, None, f"b{i}") for i in range(10)] + [(1, 2, "B", "A", 3, None, "NA")] * 2
+    # Match 2 (tie): 6 runs off 6 balls each way.
+    rows_ += [(2, 1, "B", "C", 1, None, "NA")] * 6 + [(2, 2, "C", "B", 1, None, "NA")] * 6
+    # Match 3 has no result: its balls do not count towards the rate.
+    rows_ += [(3, 1, "A", "C", 6, None, "NA")] * 6
+    deliveries = spark.createDataFrame(rows_, ball)
+    got = rows(cricket.season_points_table(matches, deliveries))
+    # A: 6*12/6 - 6*6/120 = 12 - 0.3; B: (6+6)/(120+6) vs (12+6)/(6+6) per ball; C: 6/6 - 6/6.
+    b_rate = round(6 * (12 / 126 - 18 / 12), 3)
+    assert got == [
+        ("L", 2020, "A", 2, 1, 0, 0, 1, 3, 11.7),
+        ("L", 2020, "C", 2, 0, 0, 1, 1, 2, 0.0),
+        ("L", 2020, "B", 2, 0, 1, 1, 0, 1, b_rate),
+    ]
