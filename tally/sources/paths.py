@@ -22,16 +22,15 @@ def work_root(spark: SparkSession) -> str:
     folder; on a cluster an unset value is an error, since a machine-local
     folder would not be visible to executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tally-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+    if sc.master.startswith("local"):
+        # The setting is fixed once the context starts, so the folder is
+        # registered as the context's checkpoint folder instead.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tally-work-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
     )
