@@ -127,6 +127,33 @@ def title_duration_profile(titles: DataFrame) -> DataFrame:
     )
 
 
+# Month names as written in ``date_added`` ("March 4, 2019"), January first.
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+ADDED_PATTERN = r"^ *(" + "|".join(MONTH_NAMES) + r") ([0-9]{1,2}), ([0-9]{4}) *$"
+
+
+def titles_added_by_month(titles: DataFrame) -> DataFrame:
+    """Titles added to the catalogue per kind, year and month of ``date_added``.
+
+    Dates read as "<Month> <day>, <year>" with surrounding spaces allowed;
+    a missing or unreadable date gives NULL year and month, and those
+    titles are counted in that group rather than dropped.
+    """
+    month_name = F.regexp_extract("date_added", ADDED_PATTERN, 1)
+    readable = F.coalesce(month_name != "", F.lit(False))
+    names = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    year = F.when(readable, F.regexp_extract("date_added", ADDED_PATTERN, 3).cast("int"))
+    month = F.when(readable, F.array_position(names, month_name).cast("int"))
+    return (
+        titles.select("kind", year.alias("year_added"), month.alias("month_added"))
+        .groupBy("kind", "year_added", "month_added")
+        .agg(F.count("*").alias("titles"))
+    )
+
+
 def _titles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "titles")
 
@@ -153,3 +180,7 @@ def country_title_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def title_duration_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return title_duration_profile(_titles(spark, root))
+
+
+def titles_added_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return titles_added_by_month(_titles(spark, root))

@@ -369,6 +369,48 @@ def venue_toss_advantage(matches: DataFrame) -> DataFrame:
     )
 
 
+def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
+    """Per batter and bowler over all matches: runs, balls faced and dismissals.
+
+    ``balls`` counts deliveries that are not wides; ``dismissals`` counts
+    the batter's dismissals of a kind credited to the bowler (so not run
+    outs).  One partial aggregate: a batter who faces a large share of all
+    balls is combined map-side before the shuffle, and their rows spread
+    over one group per bowler.
+    """
+    dismissed = (F.col("player_out") == F.col("batter")) & F.col("wicket_kind").isin(*BOWLER_WICKET_KINDS)
+    return deliveries.groupBy("batter", "bowler").agg(
+        F.sum("batter_runs").alias("runs"),
+        F.count_if(F.coalesce(F.col("extras_kind") != "wides", F.lit(True))).alias("balls"),
+        F.count_if(dismissed).alias("dismissals"),
+    )
+
+
+# Phases of a twenty-over innings: first and last over of each.
+PHASES = (("powerplay", 1, 6), ("middle", 7, 15), ("death", 16, 20))
+
+
+def phase_run_rates(md: DataFrame) -> DataFrame:
+    """Per season, batting side and innings phase: runs, legal balls and runs per over.
+
+    Phases are overs 1-6 (powerplay), 7-15 (middle) and 16-20 (death); a
+    delivery with a NULL or other over number has a NULL phase and is still
+    counted.  ``run_rate`` is total runs per six legal balls, two places
+    half to even.
+    """
+    phase = F.lit(None).cast("string")
+    for name, first, last in reversed(PHASES):
+        phase = F.when(F.col("over_no").between(first, last), F.lit(name)).otherwise(phase)
+    return (
+        md.groupBy("season", "batting_team", phase.alias("phase"))
+        .agg(
+            F.sum("total_runs").alias("runs"),
+            F.count_if(_is_legal_ball()).alias("legal_balls"),
+        )
+        .withColumn("run_rate", round_ratio("runs", "legal_balls", scale=6))
+    )
+
+
 # League points: a win, and a tie or a match without a result.
 WIN_POINTS = 2
 SHARED_POINTS = 1
@@ -453,6 +495,27 @@ def season_points_table(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def head_to_head(matches: DataFrame) -> DataFrame:
+    """Per pair of teams that met: matches, wins of each side and undecided matches.
+
+    ``team_a`` sorts before ``team_b``; ``undecided`` counts ties, no
+    results and winners naming neither team.  Only pairs that played each
+    other appear, one group per pair.
+    """
+    a = F.least("team1", "team2")
+    b = F.greatest("team1", "team2")
+    return (
+        matches.select(a.alias("team_a"), b.alias("team_b"), "winner")
+        .groupBy("team_a", "team_b")
+        .agg(
+            F.count("*").alias("matches"),
+            F.count_if(F.col("winner") == F.col("team_a")).alias("team_a_wins"),
+            F.count_if(F.col("winner") == F.col("team_b")).alias("team_b_wins"),
+        )
+        .withColumn("undecided", F.col("matches") - F.col("team_a_wins") - F.col("team_b_wins"))
+    )
+
+
 # A side of the label product is broadcast only when it has at most this many rows.
 CROSS_BROADCAST_ROWS = 100_000
 
@@ -673,3 +736,15 @@ def venue_toss_advantage_job(spark: SparkSession, root: str) -> DataFrame:
 def season_points_table_job(spark: SparkSession, root: str) -> DataFrame:
     deliveries, matches = _tables(spark, root)
     return season_points_table(matches, deliveries)
+
+
+def batter_bowler_matchups_job(spark: SparkSession, root: str) -> DataFrame:
+    return batter_bowler_matchups(read_table(spark, root, "deliveries"))
+
+
+def phase_run_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    return phase_run_rates(_joined(spark, root))
+
+
+def head_to_head_job(spark: SparkSession, root: str) -> DataFrame:
+    return head_to_head(read_table(spark, root, "matches"))

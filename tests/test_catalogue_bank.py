@@ -131,3 +131,31 @@ def test_title_duration_profile_counts_unreadable_durations(spark):
         ("TV Show", None, 2, None, None, None),
         ("TV Show", "seasons", 2, 1, 4, 2.5),
     ]
+
+
+def test_titles_added_by_month_counts_unreadable_dates(spark):
+    from tally.plans import catalogue
+
+    titles = spark.createDataFrame(
+        [
+            ("Movie", "March 4, 2019"),
+            ("Movie", " March 28, 2019"),
+            ("Movie", "December 1, 2019  "),
+            ("Movie", "Marc 4, 2019"),
+            ("Movie", None),
+            ("TV Show", "January 10, 2020"),
+            ("TV Show", "January 10,2020"),
+        ],
+        "kind string, date_added string",
+    )
+    got = rows(catalogue.titles_added_by_month(titles))
+    assert same_rows(
+        got,
+        [
+            ("Movie", 2019, 3, 2),
+            ("Movie", 2019, 12, 1),
+            ("Movie", None, None, 2),
+            ("TV Show", 2020, 1, 1),
+            ("TV Show", None, None, 1),
+        ],
+    )

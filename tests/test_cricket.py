@@ -264,3 +264,56 @@ def test_season_points_table(spark):
         ("L", 2020, "C", 2, 0, 0, 1, 1, 2, 0.0),
         ("L", 2020, "B", 2, 0, 1, 1, 0, 1, b_rate),
     ]
+
+
+def test_batter_bowler_matchups(spark):
+    deliveries = spark.createDataFrame(
+        [
+            # batter, bowler, batter_runs, extras_kind, player_out, wicket_kind
+            ("p1", "b1", 4, None, "NA", None),
+            ("p1", "b1", 0, "wides", "NA", None),
+            ("p1", "b1", 1, "noballs", "NA", None),
+            ("p1", "b1", 0, None, "p1", "run out"),
+            ("p1", "b2", 0, None, "p1", "bowled"),
+            ("p2", "b1", 2, "legbyes", "p1", "run out"),
+            ("p2", "b1", 0, None, None, None),
+        ],
+        "batter string, bowler string, batter_runs int, extras_kind string, player_out string, wicket_kind string",
+    )
+    got = rows(cricket.batter_bowler_matchups(deliveries))
+    assert same_rows(got, [("p1", "b1", 5, 3, 0), ("p1", "b2", 0, 1, 1), ("p2", "b1", 2, 2, 0)])
+
+
+def test_phase_run_rates_keeps_unknown_overs(spark):
+    md = spark.createDataFrame(
+        [
+            (2020, "A", 1, 4, None),
+            (2020, "A", 6, 2, None),
+            (2020, "A", 7, 1, "wides"),
+            (2020, "A", 15, 3, None),
+            (2020, "A", 16, 6, None),
+            (2020, "A", 20, None, None),
+            (2020, "A", None, 1, None),
+            (2020, "A", 21, 1, None),
+        ],
+        "season int, batting_team string, over_no int, total_runs int, extras_kind string",
+    )
+    got = rows(cricket.phase_run_rates(md))
+    assert same_rows(
+        got,
+        [
+            (2020, "A", "powerplay", 6, 2, 18.0),
+            (2020, "A", "middle", 4, 1, 24.0),
+            (2020, "A", "death", 6, 2, 18.0),
+            (2020, "A", None, 2, 2, 6.0),
+        ],
+    )
+
+
+def test_head_to_head_pairs_either_order(spark):
+    matches = spark.createDataFrame(
+        [("A", "B", "A"), ("B", "A", "B"), ("B", "A", "A"), ("A", "B", None), ("C", "A", "C"), ("A", "C", "Z")],
+        "team1 string, team2 string, winner string",
+    )
+    got = rows(cricket.head_to_head(matches))
+    assert same_rows(got, [("A", "B", 4, 2, 1, 1), ("A", "C", 2, 0, 1, 1)])
