@@ -16,7 +16,8 @@ tables from a folder and run it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,50 +64,104 @@ def match_losers(md: DataFrame) -> DataFrame:
     return md.withColumn("loser", loser).drop("team1", "team2")
 
 
+@dataclass(frozen=True)
+class League:
+    """The two cricket tables, unjoined.
+
+    The per-season analyses accept either the joined deliveries or a
+    ``League``.  Given a ``League`` they aggregate the deliveries per match
+    and key next to the scan, then join the much smaller result to the
+    matches: when the matches table is too large to broadcast, the join
+    shuffles one row per match and key instead of one row per ball.
+    """
+
+    deliveries: DataFrame
+    matches: DataFrame
+
+
+Source = DataFrame | League
+
+
+def _totals(
+    source: Source,
+    match_keys: Sequence[str],
+    ball_keys: Sequence[str | Column],
+    sums: Mapping[str, Column],
+    balls: Column | None = None,
+    games: Column | None = None,
+) -> DataFrame:
+    """Additive totals of deliveries per match columns and delivery keys.
+
+    ``sums`` maps output names to sums or counts over deliveries; ``balls``
+    filters deliveries and ``games`` filters matches.  Output: the match
+    keys, the delivery keys (named), then the totals.  Totals equal those
+    of one aggregate over the inner join, since each is a sum of per-match
+    sums.
+    """
+    keys = [F.col(k) if isinstance(k, str) else k for k in ball_keys]
+    if isinstance(source, DataFrame):
+        rows = source
+        for cond in (balls, games):
+            if cond is not None:
+                rows = rows.filter(cond)
+        return rows.groupBy(*match_keys, *keys).agg(*[agg.alias(n) for n, agg in sums.items()])
+    deliveries = source.deliveries if balls is None else source.deliveries.filter(balls)
+    matches = source.matches if games is None else source.matches.filter(games)
+    per_match = deliveries.groupBy("match_id", *keys).agg(*[agg.alias(n) for n, agg in sums.items()])
+    key_names = per_match.columns[1 : 1 + len(keys)]
+    wanted = ["match_id"] + [k for k in match_keys if k != "match_id"]
+    joined = per_match.join(matches.select(*wanted), "match_id")
+    # A sum of counts is never NULL; say so, as a count over the join would.
+    never_null = {f.name for f in per_match.schema.fields if not f.nullable}
+    merged = [
+        (F.coalesce(F.sum(n), F.lit(0).cast("long")) if n in never_null else F.sum(n)).alias(n)
+        for n in sums
+    ]
+    return joined.groupBy(*match_keys, *key_names).agg(*merged)
+
+
 # ---------------------------------------------------------------- scores
 
 
-def team1_win_scores(md: DataFrame) -> DataFrame:
+def team1_win_scores(md: Source) -> DataFrame:
     """Per season, first-listed team and batter: runs in matches team1 won.
 
     ``score`` sums ``total_runs`` (extras included), not the batter's own
     runs, and nothing filters on the batting side, so batters of both
     sides appear under the winning team1.  Highest score first.
     """
-    return (
-        md.filter(F.col("team1") == F.col("winner"))
-        .groupBy("season", "team1", "batter")
-        .agg(F.sum("total_runs").alias("score"))
-        .orderBy(F.desc("score"))
-    )
+    won = F.col("team1") == F.col("winner")
+    scores = _totals(md, ["season", "team1"], ["batter"], {"score": F.sum("total_runs")}, games=won)
+    return scores.orderBy(F.desc("score"))
 
 
-def late_over_scorers(md: DataFrame, season: int = 2016, after_over: int = 14) -> DataFrame:
+def late_over_scorers(md: Source, season: int = 2016, after_over: int = 14) -> DataFrame:
     """Batters' own runs in overs after ``after_over`` of ``season``, highest first."""
-    return (
-        md.filter((F.col("season") == season) & (F.col("over_no") > after_over))
-        .groupBy("batter")
-        .agg(F.sum("batter_runs").alias("runs"))
-        .orderBy(F.desc("runs"))
+    runs = _totals(
+        md, [], ["batter"], {"runs": F.sum("batter_runs")},
+        balls=F.col("over_no") > after_over, games=F.col("season") == season,
     )
+    return runs.orderBy(F.desc("runs"))
 
 
-def batter_season_summary(md: DataFrame) -> DataFrame:
+def batter_season_summary(md: Source) -> DataFrame:
     """Per season and batter: runs, balls faced, dismissals and strike rate.
 
     ``balls`` counts rows that are not wides; ``outs`` counts the season's
     rows whose ``player_out`` is the batter, as striker or non-striker;
     ``strike_rate`` is 100 * runs / balls, two places half to even.
     """
-    faced = md.groupBy("season", "batter").agg(
-        F.sum("batter_runs").alias("runs"),
-        F.count_if(F.col("extras_kind").isNull() | (F.col("extras_kind") != "wides")).alias("balls"),
-    )
-    outs = (
-        md.filter(F.col("player_out").isNotNull())
-        .groupBy(F.col("season").alias("_season"), F.col("player_out").alias("_out"))
-        .agg(F.count("*").alias("outs"))
+    faced = _totals(
+        md, ["season"], ["batter"],
+        {
+            "runs": F.sum("batter_runs"),
+            "balls": F.count_if(F.col("extras_kind").isNull() | (F.col("extras_kind") != "wides")),
+        },
     )
+    outs = _totals(
+        md, ["season"], [F.col("player_out").alias("_out")], {"outs": F.count("*")},
+        balls=F.col("player_out").isNotNull(),
+    ).withColumnRenamed("season", "_season")
     cond = [F.col("season").eqNullSafe(F.col("_season")), F.col("batter") == F.col("_out")]
     return faced.join(outs, cond, "left").select(
         "season",
@@ -118,9 +173,9 @@ def batter_season_summary(md: DataFrame) -> DataFrame:
     )
 
 
-def top_batters_per_season(md: DataFrame, ranks: int = 3) -> DataFrame:
+def top_batters_per_season(md: Source, ranks: int = 3) -> DataFrame:
     """Per season, the batters holding the ``ranks`` highest distinct run totals."""
-    runs = md.groupBy("season", "batter").agg(F.sum("batter_runs").alias("runs"))
+    runs = _totals(md, ["season"], ["batter"], {"runs": F.sum("batter_runs")})
     return top_dense_ranks(runs, ["season"], [F.desc("runs")], ranks, rank_col="rank").select(
         "season", "batter", "runs", "rank"
     )
@@ -129,13 +184,13 @@ def top_batters_per_season(md: DataFrame, ranks: int = 3) -> DataFrame:
 # ---------------------------------------------------------------- awards
 
 
-def top_award_winners(md: DataFrame) -> DataFrame:
+def top_award_winners(md: Source) -> DataFrame:
     """Per season, the player of the match with the most joined delivery rows.
 
     This counts deliveries in the matches a player was named in, not
     awards.  A NULL player is a group.  Ties are all kept; ``rank`` is 1.
     """
-    counts = md.groupBy("season", "mom").count()
+    counts = _totals(md, ["season", "mom"], [], {"count": F.count("*")})
     return max_per_group(counts, ["season"], "count").withColumn("rank", F.lit(1))
 
 
@@ -157,41 +212,36 @@ def season_champions(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- bowling
 
 
-def _wickets(md: DataFrame) -> DataFrame:
+def _wicket() -> Column:
     # A wicket row names a dismissed player; 'NA' and NULL mean none.
-    return md.filter(F.col("player_out") != "NA")
+    return F.col("player_out") != "NA"
 
 
-def top_wicket_takers(md: DataFrame) -> DataFrame:
+def top_wicket_takers(md: Source) -> DataFrame:
     """Per season, the bowlers with the most dismissals, ties kept.
 
     Every dismissal kind, run outs too, is credited to the bowler.
     """
-    counts = _wickets(md).groupBy("season", "bowler").agg(F.count("*").alias("wickets"))
+    counts = _totals(md, ["season"], ["bowler"], {"wickets": F.count("*")}, balls=_wicket())
     return max_per_group(counts, ["season"], "wickets")
 
 
-def dismissal_kinds_by_season(md: DataFrame) -> DataFrame:
+def dismissal_kinds_by_season(md: Source) -> DataFrame:
     """Per season and dismissal kind: count and share of the season's dismissals."""
-    kinds = (
-        md.filter(F.col("player_out") != "NA")
-        .groupBy("season", "wicket_kind")
-        .agg(F.count("*").alias("dismissals"))
-    )
+    kinds = _totals(md, ["season"], ["wicket_kind"], {"dismissals": F.count("*")}, balls=_wicket())
     season_total = F.sum("dismissals").over(Window.partitionBy("season"))
     return kinds.withColumn("share_pct", round_ratio(F.col("dismissals"), season_total, scale=100))
 
 
-def _over_groups(md: DataFrame, season: int, per_match: bool) -> DataFrame:
-    keys = ["city", "bowler", "over_no"] + (["match_id"] if per_match else [])
-    return (
-        md.filter(F.col("season") == season)
-        .groupBy(*keys)
-        .agg(F.sum("total_runs").alias("_runs"))
+def _over_groups(md: Source, season: int, per_match: bool) -> DataFrame:
+    match_keys = ["city"] + (["match_id"] if per_match else [])
+    return _totals(
+        md, match_keys, ["bowler", "over_no"], {"_runs": F.sum("total_runs")},
+        games=F.col("season") == season,
     )
 
 
-def bowler_economy(md: DataFrame, season: int = 2015) -> DataFrame:
+def bowler_economy(md: Source, season: int = 2015) -> DataFrame:
     """Per city and bowler in ``season``: distinct overs, runs and runs per over.
 
     Over numbers are pooled across matches, so over 3 of two matches is one
@@ -210,7 +260,7 @@ def bowler_economy(md: DataFrame, season: int = 2015) -> DataFrame:
 
 
 def economy_leaders(
-    md: DataFrame, season: int = 2015, min_overs: int = 4, per_match: bool = False
+    md: Source, season: int = 2015, min_overs: int = 4, per_match: bool = False
 ) -> DataFrame:
     """Bowlers with at least ``min_overs`` over numbers in ``season``, lowest rate first.
 
@@ -241,7 +291,7 @@ def _is_legal_ball() -> Column:
     return F.coalesce(~F.col("extras_kind").isin(*BOWLER_EXTRAS), F.lit(True))
 
 
-def bowler_season_summary(md: DataFrame) -> DataFrame:
+def bowler_season_summary(md: Source) -> DataFrame:
     """Per season and bowler: legal balls, runs conceded, wickets and economy.
 
     A legal ball is any delivery that is not a wide or a no-ball.  Runs
@@ -253,15 +303,15 @@ def bowler_season_summary(md: DataFrame) -> DataFrame:
     """
     charged = F.when(F.col("extras_kind").isin(*BOWLER_EXTRAS), F.col("extra_runs")).otherwise(F.lit(0))
     wicket = (F.col("player_out") != "NA") & F.col("wicket_kind").isin(*BOWLER_WICKET_KINDS)
-    return (
-        md.groupBy("season", "bowler")
-        .agg(
-            F.count_if(_is_legal_ball()).alias("legal_balls"),
-            (F.sum("batter_runs") + F.sum(charged)).cast("long").alias("runs_conceded"),
-            F.count_if(wicket).alias("wickets"),
-        )
-        .withColumn("economy", round_ratio("runs_conceded", "legal_balls", scale=6))
+    totals = _totals(
+        md, ["season"], ["bowler"],
+        {
+            "legal_balls": F.count_if(_is_legal_ball()),
+            "runs_conceded": (F.sum("batter_runs") + F.sum(charged)).cast("long"),
+            "wickets": F.count_if(wicket),
+        },
     )
+    return totals.withColumn("economy", round_ratio("runs_conceded", "legal_balls", scale=6))
 
 
 def batting_partnerships(deliveries: DataFrame) -> DataFrame:
@@ -390,7 +440,7 @@ def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
 PHASES = (("powerplay", 1, 6), ("middle", 7, 15), ("death", 16, 20))
 
 
-def phase_run_rates(md: DataFrame) -> DataFrame:
+def phase_run_rates(md: Source) -> DataFrame:
     """Per season, batting side and innings phase: runs, legal balls and runs per over.
 
     Phases are overs 1-6 (powerplay), 7-15 (middle) and 16-20 (death); a
@@ -401,14 +451,11 @@ def phase_run_rates(md: DataFrame) -> DataFrame:
     phase = F.lit(None).cast("string")
     for name, first, last in reversed(PHASES):
         phase = F.when(F.col("over_no").between(first, last), F.lit(name)).otherwise(phase)
-    return (
-        md.groupBy("season", "batting_team", phase.alias("phase"))
-        .agg(
-            F.sum("total_runs").alias("runs"),
-            F.count_if(_is_legal_ball()).alias("legal_balls"),
-        )
-        .withColumn("run_rate", round_ratio("runs", "legal_balls", scale=6))
+    totals = _totals(
+        md, ["season"], ["batting_team", phase.alias("phase")],
+        {"runs": F.sum("total_runs"), "legal_balls": F.count_if(_is_legal_ball())},
     )
+    return totals.withColumn("run_rate", round_ratio("runs", "legal_balls", scale=6))
 
 
 # League points: a win, and a tie or a match without a result.
@@ -625,6 +672,11 @@ def _joined(spark: SparkSession, root: str) -> DataFrame:
     return enriched_deliveries(deliveries, matches)
 
 
+def _league(spark: SparkSession, root: str) -> League:
+    deliveries, matches = _tables(spark, root)
+    return League(deliveries, matches)
+
+
 def enriched_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
     return _joined(spark, root)
 
@@ -634,23 +686,23 @@ def match_losers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team1_win_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    return team1_win_scores(_joined(spark, root))
+    return team1_win_scores(_league(spark, root))
 
 
 def late_over_scorers_job(spark: SparkSession, root: str) -> DataFrame:
-    return late_over_scorers(_joined(spark, root))
+    return late_over_scorers(_league(spark, root))
 
 
 def batter_season_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return batter_season_summary(_joined(spark, root))
+    return batter_season_summary(_league(spark, root))
 
 
 def top_batters_per_season_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_batters_per_season(_joined(spark, root))
+    return top_batters_per_season(_league(spark, root))
 
 
 def top_award_winners_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_award_winners(_joined(spark, root))
+    return top_award_winners(_league(spark, root))
 
 
 def top_award_winners_per_match_job(spark: SparkSession, root: str) -> DataFrame:
@@ -664,23 +716,23 @@ def season_champions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_wicket_takers_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_wicket_takers(_joined(spark, root))
+    return top_wicket_takers(_league(spark, root))
 
 
 def dismissal_kinds_by_season_job(spark: SparkSession, root: str) -> DataFrame:
-    return dismissal_kinds_by_season(_joined(spark, root))
+    return dismissal_kinds_by_season(_league(spark, root))
 
 
 def bowler_economy_job(spark: SparkSession, root: str) -> DataFrame:
-    return bowler_economy(_joined(spark, root))
+    return bowler_economy(_league(spark, root))
 
 
 def economy_leaders_job(spark: SparkSession, root: str) -> DataFrame:
-    return economy_leaders(_joined(spark, root))
+    return economy_leaders(_league(spark, root))
 
 
 def economy_leaders_per_match_job(spark: SparkSession, root: str) -> DataFrame:
-    return economy_leaders(_joined(spark, root), per_match=True)
+    return economy_leaders(_league(spark, root), per_match=True)
 
 
 def toss_field_wins_job(spark: SparkSession, root: str) -> DataFrame:
@@ -722,7 +774,7 @@ def approx_distinct_batters_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bowler_season_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return bowler_season_summary(_joined(spark, root))
+    return bowler_season_summary(_league(spark, root))
 
 
 def batting_partnerships_job(spark: SparkSession, root: str) -> DataFrame:
@@ -743,7 +795,7 @@ def batter_bowler_matchups_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phase_run_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    return phase_run_rates(_joined(spark, root))
+    return phase_run_rates(_league(spark, root))
 
 
 def head_to_head_job(spark: SparkSession, root: str) -> DataFrame:

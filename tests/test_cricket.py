@@ -317,3 +317,22 @@ def test_head_to_head_pairs_either_order(spark):
     )
     got = rows(cricket.head_to_head(matches))
     assert same_rows(got, [("A", "B", 4, 2, 1, 1), ("A", "C", 2, 0, 1, 1)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "team1_win_scores", "late_over_scorers", "batter_season_summary", "top_batters_per_season",
+        "top_award_winners", "top_wicket_takers", "dismissal_kinds_by_season", "bowler_economy",
+        "economy_leaders", "bowler_season_summary", "phase_run_rates",
+    ],
+)
+def test_per_match_totals_equal_totals_over_the_join(spark, tables_root, name):
+    root = f"{tables_root}/odd"
+    deliveries = spark.read.parquet(f"{root}/deliveries.parquet")
+    matches = spark.read.parquet(f"{root}/matches.parquet")
+    fn = getattr(cricket, name)
+    joined = fn(cricket.enriched_deliveries(deliveries, matches))
+    split = fn(cricket.League(deliveries, matches))
+    assert split.schema == joined.schema
+    assert same_rows(rows(split), rows(joined))
