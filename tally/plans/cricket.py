@@ -655,8 +655,16 @@ def team_pagerank(matches: DataFrame, damping: float = 0.85) -> DataFrame:
     return scores.select(F.col("node").alias("team"), "score")
 
 
-def approx_distinct_batters(md: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct batters per season (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_batters(md: Source, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct batters per season (HyperLogLog++, relative error ``rsd``).
+
+    Given a ``League``, each match's distinct batters are formed before the
+    join, so the join carries about a dozen rows per match instead of every
+    ball; the sketch ignores repeated values, so the estimate is the same.
+    """
+    if isinstance(md, League):
+        pairs = md.deliveries.select("match_id", "batter").distinct()
+        md = pairs.join(md.matches.select("match_id", "season"), "match_id")
     return md.groupBy("season").agg(F.approx_count_distinct("batter", rsd).alias("batters_est"))
 
 
@@ -770,7 +778,7 @@ def team_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_batters_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_distinct_batters(_joined(spark, root))
+    return approx_distinct_batters(_league(spark, root))
 
 
 def bowler_season_summary_job(spark: SparkSession, root: str) -> DataFrame:

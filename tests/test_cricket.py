@@ -324,7 +324,7 @@ def test_head_to_head_pairs_either_order(spark):
     [
         "team1_win_scores", "late_over_scorers", "batter_season_summary", "top_batters_per_season",
         "top_award_winners", "top_wicket_takers", "dismissal_kinds_by_season", "bowler_economy",
-        "economy_leaders", "bowler_season_summary", "phase_run_rates",
+        "economy_leaders", "bowler_season_summary", "phase_run_rates", "approx_distinct_batters",
     ],
 )
 def test_per_match_totals_equal_totals_over_the_join(spark, tables_root, name):
