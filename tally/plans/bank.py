@@ -108,6 +108,48 @@ def approx_balance_quartiles(
     )
 
 
+def subscription_by_outcome_and_contact(clients: DataFrame) -> DataFrame:
+    """Per previous campaign outcome and contact channel: clients, subscribers, percent.
+
+    Shows whether clients won over before, or reached by a given channel,
+    subscribe more often.  NULL values form groups of their own; ``pct`` is
+    two places half to even.
+    """
+    return (
+        clients.groupBy("poutcome", "contact")
+        .agg(
+            F.count("*").alias("clients"),
+            F.count_if(F.col("subscribed") == "yes").alias("subscribed"),
+        )
+        .withColumn("pct", round_ratio("subscribed", "clients", scale=100))
+    )
+
+
+def balance_by_age_band(clients: DataFrame, width: int = 10) -> DataFrame:
+    """Per age band of ``width`` years: clients, known balances, mean balance, clients in debt.
+
+    ``age_band`` is the band's first age (30 for ages 30-39); a NULL age is
+    its own band.  ``mean_balance`` is over non-NULL balances, two places
+    half to even from the exact sum; ``in_debt`` counts negative balances.
+    """
+    if width < 1:
+        raise ValueError("width must be positive")
+    band = (F.floor(F.col("age") / width) * width).cast("int")
+    per_band = clients.groupBy(band.alias("age_band")).agg(
+        F.count("*").alias("clients"),
+        F.count("balance").alias("with_balance"),
+        F.sum("balance").alias("_total"),
+        F.count_if(F.col("balance") < 0).alias("in_debt"),
+    )
+    return per_band.select(
+        "age_band",
+        "clients",
+        "with_balance",
+        round_ratio("_total", "with_balance").alias("mean_balance"),
+        "in_debt",
+    )
+
+
 def _clients(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "account_holders")
 
@@ -134,3 +176,11 @@ def subscription_rate_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_balance_quartiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_balance_quartiles(_clients(spark, root))
+
+
+def subscription_by_outcome_and_contact_job(spark: SparkSession, root: str) -> DataFrame:
+    return subscription_by_outcome_and_contact(_clients(spark, root))
+
+
+def balance_by_age_band_job(spark: SparkSession, root: str) -> DataFrame:
+    return balance_by_age_band(_clients(spark, root))

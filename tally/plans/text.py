@@ -89,6 +89,25 @@ def column_profile(fields: DataFrame, labels=STATUS_LABELS) -> DataFrame:
     return stacked_value_counts(fields, ["col1", "col2", "col3"], list(labels))
 
 
+def bigram_counts(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Counts of adjacent word pairs within each line -> first, second, count.
+
+    Words as in :func:`word_count` without the empty word, case folded;
+    pairs never span two lines.  Each line yields its pairs as an array on
+    the JVM, and the counts combine map-side before the shuffle.
+    """
+    w = word_tokens(column, keep_empty=False)
+    pairs = F.greatest(F.size(w) - 1, F.lit(0))
+    zipped = F.zip_with(
+        F.slice(w, 1, pairs), F.slice(w, 2, pairs), lambda a, b: F.struct(a.alias("first"), b.alias("second"))
+    )
+    return (
+        lines.select(F.explode(zipped).alias("p"))
+        .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
+        .count()
+    )
+
+
 def _doc_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "doc_lines")
 
@@ -119,3 +138,7 @@ def column_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_words_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_heavy_words(_doc_lines(spark, root))
+
+
+def bigram_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return bigram_counts(_doc_lines(spark, root))

@@ -109,8 +109,6 @@ def test_client_field_profile(clients):
 
 
 def test_title_duration_profile_counts_unreadable_durations(spark):
-    from tally.plans import catalogue
-
     titles = spark.createDataFrame(
         [
             ("Movie", "95 min"),
@@ -134,8 +132,6 @@ def test_title_duration_profile_counts_unreadable_durations(spark):
 
 
 def test_titles_added_by_month_counts_unreadable_dates(spark):
-    from tally.plans import catalogue
-
     titles = spark.createDataFrame(
         [
             ("Movie", "March 4, 2019"),
@@ -159,3 +155,28 @@ def test_titles_added_by_month_counts_unreadable_dates(spark):
             ("TV Show", None, None, 1),
         ],
     )
+
+
+def test_balance_by_age_band(spark):
+    clients = spark.createDataFrame(
+        [(25, 100), (29, -51), (30, 10), (39, None), (None, 7), (None, None)],
+        "age int, balance int",
+    )
+    got = rows(bank.balance_by_age_band(clients))
+    assert same_rows(
+        got,
+        [(20, 2, 2, 24.5, 1), (30, 2, 1, 10.0, 0), (None, 2, 1, 7.0, 0)],
+    )
+
+
+def test_subscription_by_outcome_and_contact(spark):
+    clients = spark.createDataFrame(
+        [("success", "cellular", "yes"), ("success", "cellular", "no"), ("success", "cellular", "yes"),
+         (None, "cellular", "yes"), ("failure", None, "Yes")],
+        "poutcome string, contact string, subscribed string",
+    )
+    got = rows(bank.subscription_by_outcome_and_contact(clients))
+    assert same_rows(
+        got,
+        [("success", "cellular", 3, 2, 66.67), (None, "cellular", 1, 1, 100.0), ("failure", None, 1, 0, 0.0)],
+    )

@@ -152,3 +152,11 @@ def test_chunked_lists_equal_one_window_per_list(spark):
     for chunk_rows in (7, 50, 1_000_000):
         assert same_rows(rows(sequence.consecutive_flags(df, "grp", "pos", "v", chunk_rows)), want_flags)
         assert same_rows(rows(sequence.drop_nth(df, "grp", "pos", 6, chunk_rows)), want_drop)
+
+
+def test_bigram_counts_stay_within_lines(spark):
+    lines = spark.createDataFrame(
+        [("The cat, the CAT",), ("",), ("single",), ("--- the cat",), ("cat",), ("the",)], "line string"
+    )
+    got = rows(text.bigram_counts(lines))
+    assert same_rows(got, [("the", "cat", 3), ("cat", "the", 1)])
