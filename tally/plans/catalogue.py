@@ -154,6 +154,20 @@ def titles_added_by_month(titles: DataFrame) -> DataFrame:
     )
 
 
+def director_title_counts(titles: DataFrame) -> DataFrame:
+    """Titles per director and kind; a title with several directors counts under each.
+
+    Names are trimmed, empty names dropped and a name repeated in one
+    title counted once; titles without a director list add nothing.
+    """
+    directors = F.array_distinct(F.filter(split_list("director", trim=True), lambda d: d != F.lit("")))
+    return (
+        titles.select(F.explode(directors).alias("director"), "kind")
+        .groupBy("director", "kind")
+        .agg(F.count("*").alias("titles"))
+    )
+
+
 def _titles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "titles")
 
@@ -184,3 +198,7 @@ def title_duration_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 def titles_added_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return titles_added_by_month(_titles(spark, root))
+
+
+def director_title_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return director_title_counts(_titles(spark, root))

@@ -10,6 +10,11 @@ broadcast when its measured size is under the broadcast threshold and
 shuffled otherwise.  Aggregations run map-side first, so a batter who faces
 a large share of all balls does not skew any shuffle.
 
+The per-season analyses take either that joined table or a :class:`League`
+of the two tables.  Given a ``League`` they total the deliveries per match
+and key before joining, which keeps the join small when the matches table
+is too large to broadcast.
+
 Each analysis is a function of DataFrames; the ``*_job`` functions read the
 tables from a folder and run it.
 """
@@ -458,6 +463,34 @@ def phase_run_rates(md: Source) -> DataFrame:
     return totals.withColumn("run_rate", round_ratio("runs", "legal_balls", scale=6))
 
 
+def boundary_counts(md: Source) -> DataFrame:
+    """Per season and batter: fours, sixes, runs and the percent of runs from boundaries.
+
+    A four or six is a delivery on which the batter scored exactly 4 or 6.
+    ``boundary_pct`` is 100 * (4 * fours + 6 * sixes) / runs, two places
+    half to even, NULL when the batter scored no runs.
+    """
+    totals = _totals(
+        md, ["season"], ["batter"],
+        {
+            "fours": F.count_if(F.col("batter_runs") == 4),
+            "sixes": F.count_if(F.col("batter_runs") == 6),
+            "runs": F.sum("batter_runs"),
+        },
+    )
+    from_boundaries = 4 * F.col("fours") + 6 * F.col("sixes")
+    return totals.withColumn("boundary_pct", round_ratio(from_boundaries, F.col("runs"), scale=100))
+
+
+def extras_conceded(md: Source) -> DataFrame:
+    """Per season, bowling side and kind of extra: deliveries and extra runs given away."""
+    return _totals(
+        md, ["season"], ["bowling_team", "extras_kind"],
+        {"deliveries": F.count("*"), "extra_runs": F.sum("extra_runs")},
+        balls=F.col("extras_kind").isNotNull(),
+    )
+
+
 # League points: a win, and a tie or a match without a result.
 WIN_POINTS = 2
 SHARED_POINTS = 1
@@ -808,3 +841,11 @@ def phase_run_rates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def head_to_head_job(spark: SparkSession, root: str) -> DataFrame:
     return head_to_head(read_table(spark, root, "matches"))
+
+
+def boundary_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return boundary_counts(_league(spark, root))
+
+
+def extras_conceded_job(spark: SparkSession, root: str) -> DataFrame:
+    return extras_conceded(_league(spark, root))

@@ -180,3 +180,12 @@ def test_subscription_by_outcome_and_contact(spark):
         got,
         [("success", "cellular", 3, 2, 66.67), (None, "cellular", 1, 1, 100.0), ("failure", None, 1, 0, 0.0)],
     )
+
+
+def test_director_title_counts_trims_and_counts_once_per_title(spark):
+    titles = spark.createDataFrame(
+        [("Movie", "Ann Lee, Bo Chan"), ("Movie", "Ann Lee,Ann Lee"), ("TV Show", " Ann Lee , "), ("Movie", None)],
+        "kind string, director string",
+    )
+    got = rows(catalogue.director_title_counts(titles))
+    assert same_rows(got, [("Ann Lee", "Movie", 2), ("Bo Chan", "Movie", 1), ("Ann Lee", "TV Show", 1)])

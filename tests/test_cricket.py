@@ -325,6 +325,7 @@ def test_head_to_head_pairs_either_order(spark):
         "team1_win_scores", "late_over_scorers", "batter_season_summary", "top_batters_per_season",
         "top_award_winners", "top_wicket_takers", "dismissal_kinds_by_season", "bowler_economy",
         "economy_leaders", "bowler_season_summary", "phase_run_rates", "approx_distinct_batters",
+        "boundary_counts", "extras_conceded",
     ],
 )
 def test_per_match_totals_equal_totals_over_the_join(spark, tables_root, name):
@@ -336,3 +337,12 @@ def test_per_match_totals_equal_totals_over_the_join(spark, tables_root, name):
     split = fn(cricket.League(deliveries, matches))
     assert split.schema == joined.schema
     assert same_rows(rows(split), rows(joined))
+
+
+def test_boundary_counts(spark):
+    md = spark.createDataFrame(
+        [(2020, "p1", 4), (2020, "p1", 6), (2020, "p1", 1), (2020, "p1", 4), (2020, "p2", 0), (2021, "p1", 6)],
+        "season int, batter string, batter_runs int",
+    )
+    got = rows(cricket.boundary_counts(md))
+    assert same_rows(got, [(2020, "p1", 2, 1, 15, 93.33), (2020, "p2", 0, 0, 0, None), (2021, "p1", 0, 1, 6, 100.0)])
