@@ -141,7 +141,7 @@ def test_chunked_lists_equal_one_window_per_list(spark):
 
     rng = random.Random(5)
     data = []
-    for grp, size in ((1, 400), (2, 3), (3, 1), (4, 57)):  # list 1 holds most rows
+    for grp, size in ((1, 400), (2, 3), (3, 1), (4, 57), (None, 20)):  # list 1 holds most rows
         pos = sorted(rng.sample(range(10_000), size))
         for p in pos:
             data.append((grp, p, None if rng.random() < 0.05 else rng.choice([0, 1, 1, 1, 2, 5])))
