@@ -125,6 +125,19 @@ def _totals(
     return joined.groupBy(*match_keys, *key_names).agg(*merged)
 
 
+def _map_balls(source: Source, fn) -> Source:
+    # Apply a row-wise change to the deliveries, joined or not.
+    if isinstance(source, League):
+        return League(fn(source.deliveries), source.matches)
+    return fn(source)
+
+
+def _runs_type(source: Source) -> str:
+    # The type of batter_runs, so NULL credits line up with real ones.
+    df = source.deliveries if isinstance(source, League) else source
+    return df.schema["batter_runs"].dataType.simpleString()
+
+
 # ---------------------------------------------------------------- scores
 
 
@@ -156,24 +169,45 @@ def batter_season_summary(md: Source) -> DataFrame:
     rows whose ``player_out`` is the batter, as striker or non-striker;
     ``strike_rate`` is 100 * runs / balls, two places half to even.
     """
-    faced = _totals(
-        md, ["season"], ["batter"],
+    # One pass: each ball credits its striker with the runs and the ball
+    # faced, and its dismissed player (striker or not) with the dismissal.
+    not_wide = F.coalesce(F.col("extras_kind") != "wides", F.lit(True))
+    striker = F.struct(
+        F.col("batter").alias("player"),
+        F.col("batter_runs").alias("runs"),
+        F.lit(True).alias("faced"),
+        not_wide.alias("ball"),
+        F.coalesce(F.col("player_out") == F.col("batter"), F.lit(False)).alias("out"),
+    )
+    other = F.when(
+        F.col("player_out").isNotNull() & (F.col("player_out") != F.col("batter")),
+        F.struct(
+            F.col("player_out").alias("player"),
+            F.lit(None).cast(_runs_type(md)).alias("runs"),
+            F.lit(False).alias("faced"),
+            F.lit(False).alias("ball"),
+            F.lit(True).alias("out"),
+        ),
+    )
+    credits = F.explode(F.filter(F.array(striker, other), lambda c: c.isNotNull())).alias("_c")
+    totals = _totals(
+        _map_balls(md, lambda balls: balls.select("*", credits)),
+        ["season"],
+        [F.col("_c.player").alias("batter")],
         {
-            "runs": F.sum("batter_runs"),
-            "balls": F.count_if(F.col("extras_kind").isNull() | (F.col("extras_kind") != "wides")),
+            "runs": F.sum("_c.runs"),
+            "balls": F.count_if(F.col("_c.ball")),
+            "outs": F.count_if(F.col("_c.out")),
+            "_faced": F.count_if(F.col("_c.faced")),
         },
     )
-    outs = _totals(
-        md, ["season"], [F.col("player_out").alias("_out")], {"outs": F.count("*")},
-        balls=F.col("player_out").isNotNull(),
-    ).withColumnRenamed("season", "_season")
-    cond = [F.col("season").eqNullSafe(F.col("_season")), F.col("batter") == F.col("_out")]
-    return faced.join(outs, cond, "left").select(
+    # Only players who faced a ball that season have a row.
+    return totals.filter(F.col("_faced") > 0).select(
         "season",
         "batter",
         "runs",
         "balls",
-        F.coalesce(F.col("outs"), F.lit(0)).cast("long").alias("outs"),
+        "outs",
         round_ratio("runs", "balls", scale=100).alias("strike_rate"),
     )
 
