@@ -33,19 +33,31 @@ def top_dense_ranks(
     return out if rank_col else out.drop(name)
 
 
-def rows_at_group_max(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+# The per-group maxima are broadcast only when they have at most this many rows.
+BROADCAST_GROUPS = 100_000
+
+
+def rows_at_group_max(
+    df: DataFrame, by: Sequence[str], value: str, broadcast_groups: int = BROADCAST_GROUPS
+) -> DataFrame:
     """Rows whose ``value`` equals the highest ``value`` of their ``by`` group.
 
     NULL keys form groups of their own.  Where a group has no non-NULL
     value its NULL-valued rows are kept.  The maxima come from a partial
     aggregate, and the rows are matched against them with an equi-join
     rather than a window, so a group holding a large share of all rows is
-    not funnelled through one task.
+    not funnelled through one task.  The maxima (one row per group) are
+    checkpointed once and broadcast when a bounded count shows at most
+    ``broadcast_groups`` rows, so the rows are never shuffled; with more
+    groups the join is shuffled on the group keys.
     """
     keys = [f"_key{i}" for i in range(len(by))]
     best = df.groupBy(*[F.col(k).alias(a) for k, a in zip(by, keys)]).agg(
         F.max(value).alias("_best")
     )
+    best = best.checkpoint()
+    if best.limit(broadcast_groups + 1).count() <= broadcast_groups:
+        best = F.broadcast(best)
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(by, keys)]
     joined = df.join(best, cond, "inner")
     return joined.filter(F.col(value).eqNullSafe(F.col("_best"))).drop(*keys, "_best")

@@ -160,3 +160,18 @@ def test_bigram_counts_stay_within_lines(spark):
     )
     got = rows(text.bigram_counts(lines))
     assert same_rows(got, [("the", "cat", 3), ("cat", "the", 1)])
+
+
+@pytest.mark.parametrize("bound", [0, 1_000])
+def test_rows_at_group_max_broadcast_or_shuffled(spark, bound):
+    from tally.operators.ranking import rows_at_group_max
+
+    data = [(1, i % 7) for i in range(300)] + [(2, 5), (2, 5), (2, None), (None, 3), (None, 3), (3, None)]
+    df = spark.createDataFrame(data, "g int, v int")
+    best = {}
+    for g, v in data:
+        if v is not None:
+            best[g] = max(best.get(g, v), v)
+    want = [(g, v) for g, v in data if v == best.get(g) or (g not in best and v is None)]
+    got = rows(rows_at_group_max(df, ["g"], "v", broadcast_groups=bound))
+    assert same_rows(got, want)
