@@ -93,17 +93,17 @@ def bigram_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     """Counts of adjacent word pairs within each line -> first, second, count.
 
     Words as in :func:`word_count` without the empty word, case folded;
-    pairs never span two lines.  Each line yields its pairs as an array on
-    the JVM, and the counts combine map-side before the shuffle.
+    pairs never span two lines.  Each line's pairs are zipped from two
+    offset slices of its words (plain array functions, compiled with the
+    rest of the stage), words are folded after the explode, and the counts
+    combine map-side before the shuffle.
     """
-    w = word_tokens(column, keep_empty=False)
+    w = word_tokens(column, keep_empty=False, lower=False)
     pairs = F.greatest(F.size(w) - 1, F.lit(0))
-    zipped = F.zip_with(
-        F.slice(w, 1, pairs), F.slice(w, 2, pairs), lambda a, b: F.struct(a.alias("first"), b.alias("second"))
-    )
+    zipped = F.arrays_zip(F.slice(w, 1, pairs).alias("first"), F.slice(w, 2, pairs).alias("second"))
     return (
         lines.select(F.explode(zipped).alias("p"))
-        .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
+        .groupBy(F.lower("p.first").alias("first"), F.lower("p.second").alias("second"))
         .count()
     )
 
