@@ -19,7 +19,7 @@ from tally.sources.delimited import NULL_MARKER, TIMESTAMP_FORMAT, TIMESTAMP_NTZ
 from tally.sources.fs import exists, stream_source
 from tally.sources.schemas import schema_of
 from tally.sources.tables import table_path
-from tally.streaming.sinks import publish_updates, read_latest, run_available
+from tally.streaming.sinks import publish_sums, publish_updates, read_latest, read_summed, run_available
 
 _EVENT = "_event_ts"
 INNINGS_COLUMNS = ["match_id", "inning", "runs", "wickets", "legal_balls"]
@@ -40,23 +40,35 @@ def _with_event_time(feed: DataFrame, delay: str) -> DataFrame:
     return feed.withColumn(_EVENT, F.col("ingest_ts").cast("timestamp")).withWatermark(_EVENT, delay)
 
 
-def innings_totals(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Running runs, wickets and legal balls per match innings of a feed stream.
-
-    Exact resends (rows equal in every column) count once: they carry the
-    same arrival time, so deduplication state is kept only for
-    ``dedup_delay`` of arrival time and then dropped.
-    """
-    columns = feed.columns
-    unique = _with_event_time(feed, dedup_delay).dropDuplicates(columns + [_EVENT])
+def innings_sums(balls: DataFrame) -> DataFrame:
+    """Runs, wickets and legal balls per match innings of a set of deliveries."""
     legal = F.col("extras_kind").isNull() | ~F.col("extras_kind").isin("wides", "noballs")
-    return unique.groupBy("match_id", "inning").agg(
+    return balls.groupBy("match_id", "inning").agg(
         F.coalesce(F.sum("total_runs"), F.lit(0)).cast("long").alias("runs"),
         F.count_if(F.col("player_out") != "NA").alias("wickets"),
         F.count_if(legal).alias("legal_balls"),
     )
 
 
+def distinct_feed(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
+    """The feed stream with exact resends (rows equal in every column) removed.
+
+    Resends carry the same arrival time, so deduplication state is kept
+    only for ``dedup_delay`` of arrival time and then dropped.
+    """
+    columns = feed.columns
+    return _with_event_time(feed, dedup_delay).dropDuplicates(columns + [_EVENT]).select(*columns)
+
+
+def innings_totals(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
+    """Running runs, wickets and legal balls per match innings, as a streaming aggregate.
+
+    Keeps one state row per innings for ever; :func:`live_innings_totals`
+    computes the same totals without that state.
+    """
+    return innings_sums(distinct_feed(feed, dedup_delay))
+
+
 def live_innings_totals(
     spark: SparkSession,
     source: str,
@@ -65,16 +77,20 @@ def live_innings_totals(
     dedup_delay: str = "1 hour",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run :func:`innings_totals` over ``source`` and return the current totals.
-
-    Totals are published to the table ``out`` after every micro-batch;
-    ``checkpoint`` holds the stream's progress and state, so a restarted
-    run continues without losing or double counting rows.
+    """Keep per-innings runs, wickets and legal balls of the feed at ``source`` current.
+
+    Each micro-batch of new, de-duplicated deliveries is summed per innings
+    and its sums are published to ``out``; the totals are the sums over all
+    batches.  The stream keeps no state per innings (only the bounded
+    deduplication state), so state does not grow with the number of matches,
+    and a ball arriving days late still adds to its innings.  ``checkpoint``
+    holds the stream's progress, so a restarted run continues without losing
+    or double counting rows.
     """
-    totals = innings_totals(read_feed(spark, source, max_files_per_trigger), dedup_delay)
-    writer = totals.writeStream.outputMode("update").foreachBatch(publish_updates(out))
+    unique = distinct_feed(read_feed(spark, source, max_files_per_trigger), dedup_delay)
+    writer = unique.writeStream.outputMode("append").foreachBatch(publish_sums(out, innings_sums))
     run_available(writer, checkpoint)
-    return read_latest(spark, out, ["match_id", "inning"], INNINGS_COLUMNS)
+    return read_summed(spark, out, ["match_id", "inning"], INNINGS_COLUMNS)
 
 
 def window_totals(feed: DataFrame, width: str = "15 minutes", delay: str = "1 hour") -> DataFrame:

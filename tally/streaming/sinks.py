@@ -3,8 +3,11 @@
 Aggregates run in update mode: each micro-batch emits the keys whose totals
 changed.  :func:`publish_updates` stores them under the batch number and
 :func:`read_latest` keeps, per key, the row of the highest batch, which is
-the current total.  Writing a batch overwrites only that batch's folder,
-so a batch replayed after a restart replaces its own earlier output.
+the current total.  Sums whose keys never close can instead be totalled
+per micro-batch without stream state: :func:`publish_sums` stores each
+batch's sums and :func:`read_summed` adds them up.  Writing a batch
+overwrites only that batch's folder, so a batch replayed after a restart
+replaces its own earlier output.
 """
 
 from __future__ import annotations
@@ -42,6 +45,27 @@ def read_latest(spark: SparkSession, out: str, keys: Sequence[str], columns: Seq
     )
 
 
+def publish_sums(out: str, summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores ``summarise`` of each batch's new rows.
+
+    ``summarise`` must return keys and additive values (sums and counts), so
+    that adding the rows of all batches gives the totals over every row.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+
+    return write
+
+
+def read_summed(spark: SparkSession, out: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Totals of a table written by :func:`publish_sums`: per key, the sum over batches."""
+    sums = spark.read.parquet(out)
+    return sums.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in columns if c not in keys]
+    ).select(*columns)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop (resumable via ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
