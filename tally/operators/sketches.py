@@ -61,6 +61,9 @@ def heavy_hitters(
         .groupBy("item")
         .agg(F.sum("est").alias("est_count"))
     )
+    # At most capacity + 1 rows per partition: written once, so the pass over
+    # the values runs once for both the total and the result.
+    merged = merged.checkpoint()
     total = merged.filter(F.col("item").isNull()).select("est_count").scalar()
     # Listed items' estimates exceed support*N - error*N; excluded ones stay below it.
     threshold = (support - error) * total
