@@ -525,6 +525,51 @@ def extras_conceded(md: Source) -> DataFrame:
     )
 
 
+def bowler_dot_ball_share(md: Source) -> DataFrame:
+    """Per season and bowler: legal balls, dot balls and the percent of legal balls that were dots.
+
+    A dot ball is a legal ball with no run off the bat and no extra run.
+    ``dot_pct`` is two places half to even.
+    """
+    dot = _is_legal_ball() & (F.col("batter_runs") == 0) & (F.col("extra_runs") == 0)
+    totals = _totals(
+        md, ["season"], ["bowler"],
+        {"legal_balls": F.count_if(_is_legal_ball()), "dot_balls": F.count_if(dot)},
+    )
+    return totals.withColumn("dot_pct", round_ratio("dot_balls", "legal_balls", scale=100))
+
+
+def innings_progression(deliveries: DataFrame) -> DataFrame:
+    """Per match innings and over: the over's runs and wickets, and the totals so far.
+
+    ``cum_runs`` and ``cum_wickets`` add up the innings' overs through this
+    one, in over order.  Balls whose over number is NULL form an over row of
+    their own with NULL running totals (it has no place in the order), and
+    are not added into the other overs' totals.  Each innings has at most
+    one row per over, so the running window is small whatever the data size.
+    """
+    overs = deliveries.groupBy("match_id", "inning", "batting_team", "over_no").agg(
+        F.sum("total_runs").alias("over_runs"),
+        F.count_if(F.col("player_out") != "NA").alias("over_wickets"),
+    )
+    known = F.col("over_no").isNotNull()
+    so_far = (
+        Window.partitionBy("match_id", "inning", "batting_team")
+        .orderBy("over_no")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return overs.select(
+        "match_id",
+        "inning",
+        "batting_team",
+        "over_no",
+        "over_runs",
+        "over_wickets",
+        F.when(known, F.sum(F.when(known, F.col("over_runs"))).over(so_far)).alias("cum_runs"),
+        F.when(known, F.sum(F.when(known, F.col("over_wickets"))).over(so_far)).alias("cum_wickets"),
+    )
+
+
 # League points: a win, and a tie or a match without a result.
 WIN_POINTS = 2
 SHARED_POINTS = 1
@@ -883,3 +928,11 @@ def boundary_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def extras_conceded_job(spark: SparkSession, root: str) -> DataFrame:
     return extras_conceded(_league(spark, root))
+
+
+def bowler_dot_ball_share_job(spark: SparkSession, root: str) -> DataFrame:
+    return bowler_dot_ball_share(_league(spark, root))
+
+
+def innings_progression_job(spark: SparkSession, root: str) -> DataFrame:
+    return innings_progression(read_table(spark, root, "deliveries"))

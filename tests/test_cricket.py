@@ -325,7 +325,7 @@ def test_head_to_head_pairs_either_order(spark):
         "team1_win_scores", "late_over_scorers", "batter_season_summary", "top_batters_per_season",
         "top_award_winners", "top_wicket_takers", "dismissal_kinds_by_season", "bowler_economy",
         "economy_leaders", "bowler_season_summary", "phase_run_rates", "approx_distinct_batters",
-        "boundary_counts", "extras_conceded",
+        "boundary_counts", "extras_conceded", "bowler_dot_ball_share",
     ],
 )
 def test_per_match_totals_equal_totals_over_the_join(spark, tables_root, name):
@@ -346,3 +346,24 @@ def test_boundary_counts(spark):
     )
     got = rows(cricket.boundary_counts(md))
     assert same_rows(got, [(2020, "p1", 2, 1, 15, 93.33), (2020, "p2", 0, 0, 0, None), (2021, "p1", 0, 1, 6, 100.0)])
+
+
+def test_innings_progression_leaves_unknown_overs_out_of_totals(spark):
+    deliveries = spark.createDataFrame(
+        [
+            (1, 1, "A", 1, 4, "NA"), (1, 1, "A", 1, 1, "p1"), (1, 1, "A", 2, 6, "NA"),
+            (1, 1, "A", None, 3, "p2"), (1, 1, "A", 3, None, "NA"), (1, 2, "B", 1, 2, "NA"),
+        ],
+        "match_id long, inning int, batting_team string, over_no int, total_runs int, player_out string",
+    )
+    got = rows(cricket.innings_progression(deliveries))
+    assert same_rows(
+        got,
+        [
+            (1, 1, "A", 1, 5, 1, 5, 1),
+            (1, 1, "A", 2, 6, 0, 11, 1),
+            (1, 1, "A", 3, None, 0, 11, 1),
+            (1, 1, "A", None, 3, 1, None, None),
+            (1, 2, "B", 1, 2, 0, 2, 0),
+        ],
+    )
