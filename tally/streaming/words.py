@@ -9,11 +9,11 @@ from tally.functions import word_tokens
 from tally.sources import fresh_dir
 from tally.sources.fs import stream_source
 from tally.sources.tables import table_path
-from tally.streaming.sinks import publish_updates, read_latest, run_available
+from tally.streaming.sinks import publish_sums, read_summed, run_available
 
 
 def stream_word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Running case-folded word counts of a stream of lines (update mode)."""
+    """Case-folded word counts of lines: of a batch, or running over a stream (update mode)."""
     words = lines.select(F.explode(word_tokens(column)).alias("word"))
     return words.groupBy("word").count()
 
@@ -27,18 +27,19 @@ def streaming_word_count(
 ) -> DataFrame:
     """Count words over the Parquet line files at ``source`` as they arrive.
 
-    Counts are published to ``out`` after every micro-batch and the current
-    totals are returned.  The checkpoint keeps the files read and the
-    running counts, so a restart neither loses nor repeats lines.
+    Each micro-batch's new lines are counted on their own and the counts
+    published to ``out``; the totals returned are the sums over all
+    batches, so the stream keeps no state per word.  The checkpoint keeps
+    the files read, so a restart neither loses nor repeats lines.
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = stream_word_counts(reader.parquet(stream_source(spark, source)).select("line"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish_updates(out))
+    lines = reader.parquet(stream_source(spark, source)).select("line")
+    writer = lines.writeStream.outputMode("append").foreachBatch(publish_sums(out, stream_word_counts))
     run_available(writer, checkpoint)
-    return read_latest(spark, out, ["word"], ["word", "count"])
+    return read_summed(spark, out, ["word"], ["word", "count"])
 
 
 def streaming_word_count_job(spark: SparkSession, root: str) -> DataFrame:
