@@ -33,6 +33,7 @@ def test_delimited_round_trip_keeps_values(spark, scratch, sep):
 
 def test_quarantine_keeps_bad_lines_out(spark, scratch):
     path = f"{scratch}/bad.csv"
+    # A file made up for the test, with deliberately broken lines.
     with open(path, "w") as f:
         f.write('id,a,b\n1,x,y\nzz,x,y\n3,x\n4,x,y,extra\n5,"q,w",z\n')
     loaded = read_delimited_checked(spark, path, "id long, a string, b string", f"{scratch}/parsed")

@@ -67,6 +67,7 @@ def test_ingest_delivery_feed_loads_each_file_once(spark, scratch):
     src, table, quarantine, ck = (f"{scratch}/{n}" for n in ("src", "table", "quarantine", "ck"))
     good = _frame(spark, [_ball(1, 1, 0, 4), _ball(1, 1, 1, 1, extra="wides")])
     write_delimited(good, f"{src}/a")
+    # A broken file made up for the test.
     with open(f"{src}/a/broken.csv", "w") as f:
         f.write("match_id,inning\nnot-a-number,1\n")
     load = feed.ingest_delivery_feed(spark, f"{src}/a", table, quarantine, ck)
