@@ -210,13 +210,15 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
-def token_files_summary(docs: DataFrame, vocabulary: str) -> DataFrame:
+def token_files_summary(docs: DataFrame, vocabulary: str, path: str | None = None) -> DataFrame:
     """Write token files of ``docs``, read them back and sum up each document.
 
+    The files go to the new folder ``path``, else to one in the shared work folder.
+
     Returns doc_id, start, n_tokens (with the end id) and ids_crc32, the
     checksum of the ids as little-endian unsigned 32-bit integers.
     """
-    path = fresh_dir(docs.sparkSession, "token-files")
+    path = path or fresh_dir(docs.sparkSession, "token-files")
     write_token_files(docs, path, vocabulary)
     read = read_token_files(docs.sparkSession, path)
     return read.mapInArrow(_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
