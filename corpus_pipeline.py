@@ -18,8 +18,8 @@ from tally.sources import fresh_dir, read_table
 
 
 def _without(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
-    """``docs`` less those whose doc_id is in ``ids``; the ids are written first, so that few are broadcast."""
-    return docs.join(staged(ids.select("doc_id").distinct(), label), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` less those whose doc_id is in ``ids``, whose number grows with the input and so is never broadcast."""
+    return docs.join(staged(ids.select("doc_id").distinct(), label).hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

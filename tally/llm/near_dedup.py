@@ -214,7 +214,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: int = SIMIL
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
     members = staged(clusters.join(sizes, "component").withColumnRenamed("node", "doc_id"), "clusters")
 
-    texts = columns.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]) if _repeats(sketches) else columns
+    # Only rows in a cluster are compared.  Their number grows with the input, so the join is never a broadcast.
+    texts = columns.join(members.select("doc_id").hint("merge"), "doc_id")
+    texts = staged(texts.dropDuplicates(["doc_id"]) if _repeats(sketches) else texts, "texts")
     part = lambda seed, n: F.pmod(F.xxhash64("doc_id", F.lit(seed)), n).cast("int")
     pivot = part(1, F.ceil(F.col("parts") * GROUP_ROWS / PIVOTS)) == 0
     dealt = members.withColumn(
