@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.staging import staged
 from tally.llm.words import ALPHANUMERIC, find_words, hash_spans, text_slices
 from tally.sources import read_table
 
@@ -205,9 +206,11 @@ def _calibrate(model: Model, rows: list[np.ndarray], toxic: np.ndarray, language
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """At most ``rows`` documents of each label, chosen by a hash of the id -> texts, labels, languages."""
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    joined = docs.select("doc_id", "text", "lang").join(known, "doc_id").withColumn("at", F.xxhash64("doc_id"))
-    parts = [joined.where(F.col("toxic") == y).orderBy("at", "doc_id").limit(rows) for y in (0, 1)]
-    found = parts[0].unionByName(parts[1]).toArrow().sort_by([("at", "ascending"), ("doc_id", "ascending")])
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("at", F.xxhash64("doc_id"))
+    parts = [known.where(F.col("toxic") == y).orderBy("at", "doc_id").limit(rows) for y in (0, 1)]
+    chosen = staged(parts[0].unionByName(parts[1]), "toxicity-sample")  # at most 2 * rows ids, so it is broadcast
+    found = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
+    found = found.toArrow().sort_by([("at", "ascending"), ("doc_id", "ascending")])
     texts = pa.concat_arrays([pa.array([], pa.large_string()), *found.column("text").cast(pa.large_string()).chunks])
     return texts, found.column("toxic").to_numpy().astype(np.int64), np.array([x or "" for x in found.column("lang").to_pylist()], dtype=object)
 
