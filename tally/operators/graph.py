@@ -9,17 +9,9 @@ every few iterations, which is also when convergence is measured.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Graphs with at most this many nodes and edges are solved exactly in one
-# task: their aggregated edge list is proven small by counting it first.
-DIRECT_MAX_NODES = 4096
-DIRECT_MAX_EDGES = 1_000_000
-
-
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -27,8 +19,6 @@ def pagerank(
     tol: float = 1e-13,
     max_iter: int = 400,
     check_every: int = 10,
-    direct_max_nodes: int = DIRECT_MAX_NODES,
-    direct_max_edges: int = DIRECT_MAX_EDGES,
 ) -> DataFrame:
     """Scores summing to 1 -> node, score.
 
@@ -40,9 +30,7 @@ def pagerank(
     (Langville and Meyer), so an iteration needs no global sum: it is one
     join of the edges with the current values and one aggregate per target.
     Iterates until one step changes y by less than ``tol`` in L1 norm, then
-    normalises once.  A graph within ``direct_max_nodes`` nodes and
-    ``direct_max_edges`` distinct edges (counted before anything is moved)
-    is instead solved directly as one linear system in a single task.
+    normalises once.  Raises an error when ``max_iter`` steps don't suffice.
     """
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
@@ -52,9 +40,6 @@ def pagerank(
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     links = links.checkpoint()
-    if n <= direct_max_nodes and links.count() <= direct_max_edges:
-        return _solve_direct(nodes, links, damping)
-
     y = nodes.select("node", F.lit((1.0 - damping) / n).alias("score"))
     for i in range(1, max_iter + 1):
         y = _step(links, nodes, y, n, damping)
@@ -64,6 +49,8 @@ def pagerank(
             delta = nxt.join(y, "node").select(F.sum(F.abs(F.col("s2") - F.col("score")))).first()[0]
             if delta < tol:
                 break
+    else:
+        raise ArithmeticError(f"scores still change after {max_iter} steps")
     total = y.select(F.sum("score")).first()[0]
     return y.select("node", (F.col("score") / F.lit(total)).alias("score"))
 
@@ -79,22 +66,3 @@ def _step(links: DataFrame, nodes: DataFrame, y: DataFrame, n: int, damping: flo
         "node",
         (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("score"),
     )
-
-
-def _solve_direct(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Exact scores of a small graph: (I - d P^T) y = (1 - d) / N, normalised."""
-    rows = nodes.select(F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(None).cast("double").alias("p"))
-    graph = rows.unionByName(links.select(F.col("src").cast("string"), F.col("dst").cast("string"), "p"))
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = sorted(pdf.loc[pdf["dst"].isna(), "src"].unique())
-        index = {name: i for i, name in enumerate(names)}
-        size = len(names)
-        edges = pdf[pdf["dst"].notna()]
-        matrix = np.eye(size)
-        for src, dst, p in zip(edges["src"], edges["dst"], edges["p"]):
-            matrix[index[dst], index[src]] -= damping * p
-        y = np.linalg.solve(matrix, np.full(size, (1.0 - damping) / size))
-        return pd.DataFrame({"node": names, "score": y / y.sum()})
-
-    return graph.groupBy(F.lit(0).alias("_graph")).applyInPandas(solve, "node string, score double")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.sources import work_root
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -33,6 +35,19 @@ def top_dense_ranks(
     return out if rank_col else out.drop(name)
 
 
+def rows_at_top_values(df: DataFrame, by: str, value: str, ranks: int) -> DataFrame:
+    """Rows holding one of the ``ranks`` highest distinct values of their group; NULL ranks last.
+
+    Ranks the distinct (group, value) pairs, which an aggregate forms before
+    the shuffle, and joins them back to the rows.  Rows tied on a top value
+    are never gathered in one task, however many there are.
+    """
+    pairs = df.select(F.col(by).alias("_by"), F.col(value).alias("_value")).distinct()
+    best = top_dense_ranks(pairs, ["_by"], [F.desc_nulls_last("_value")], ranks)
+    match = F.col(by).eqNullSafe(F.col("_by")) & F.col(value).eqNullSafe(F.col("_value"))
+    return df.join(best, match, "left_semi")
+
+
 # The per-group maxima are broadcast only when they have at most this many rows.
 BROADCAST_GROUPS = 100_000
 
@@ -55,6 +70,7 @@ def rows_at_group_max(
     best = df.groupBy(*[F.col(k).alias(a) for k, a in zip(by, keys)]).agg(
         F.max(value).alias("_best")
     )
+    work_root(df.sparkSession)  # a local session may have no checkpoint folder yet
     best = best.checkpoint()
     if best.limit(broadcast_groups + 1).count() <= broadcast_groups:
         best = F.broadcast(best)

@@ -62,7 +62,7 @@ def consecutive_flags(
     carried = last.select(by, "_chunk", F.lag(F.col(f"_last.{value}")).over(across).alias("_carry"))
     joined = _attach(rows, carried, by, "_carry")
     prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    out = joined.withColumn("is_consecutive", F.col(value) == prev + 1)
+    out = joined.withColumn("is_consecutive", F.col(value) == prev.cast("long") + 1)
     return out.drop("_chunk", "_rn", "_prev", "_carry")
 
 

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.sources import work_root
+
 _SUMMARY_SCHEMA = "item string, est long"
 
 
@@ -63,6 +65,7 @@ def heavy_hitters(
     )
     # At most capacity + 1 rows per partition: written once, so the pass over
     # the values runs once for both the total and the result.
+    work_root(values.sparkSession)  # a local session may have no checkpoint folder yet
     merged = merged.checkpoint()
     total = merged.filter(F.col("item").isNull()).select("est_count").scalar()
     # Listed items' estimates exceed support*N - error*N; excluded ones stay below it.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import percent_label, round_ratio
-from tally.operators.ranking import top_dense_ranks
+from tally.operators.ranking import rows_at_top_values
 from tally.operators.summary import stacked_value_counts
 from tally.sources import read_table
 
@@ -56,11 +56,11 @@ def top_balances(
     Only rows with the given marital status and ``age < under_age``.  A NULL
     balance ranks after every value as one more distinct value.  Education
     'unknown' and NULL are dropped after ranking.  Ties and repeats all
-    appear.  The rank filter is applied per map partition before the
-    shuffle, so a large education group sends only its candidates.
+    appear.  Only the distinct balances of a level are ranked, so many ties
+    in a large level don't meet in one task.
     """
     chosen = clients.filter((F.col("marital") == marital) & (F.col("age") < under_age))
-    ranked = top_dense_ranks(chosen, ["education"], [F.desc_nulls_last("balance")], ranks)
+    ranked = rows_at_top_values(chosen, "education", "balance", ranks)
     return ranked.filter(F.col("education") != "unknown").select("age", "education", "balance")
 
 

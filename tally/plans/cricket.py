@@ -180,7 +180,7 @@ def batter_season_summary(md: Source) -> DataFrame:
         F.coalesce(F.col("player_out") == F.col("batter"), F.lit(False)).alias("out"),
     )
     other = F.when(
-        F.col("player_out").isNotNull() & (F.col("player_out") != F.col("batter")),
+        F.col("player_out").isNotNull() & ~F.col("player_out").isin("NA", F.col("batter")),
         F.struct(
             F.col("player_out").alias("player"),
             F.lit(None).cast(_runs_type(md)).alias("runs"),
@@ -616,9 +616,10 @@ def _innings_rates(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         *[F.sum(f"s.{c}").alias(c) for c in ("rf", "bf", "ra", "bb")]
     )
     # 6 * (rf / bf - ra / bb) as one integer ratio, rounded exactly.
-    num = 6 * (F.col("rf") * F.col("bb") - F.col("ra") * F.col("bf"))
-    den = F.col("bf") * F.col("bb")
-    return totals.select("league", "season", "team", round_ratio(num, den, places=3).alias("net_run_rate"))
+    # Products of two totals outgrow 64 bits, so they are decimals.
+    rf, bf, ra, bb = (F.col(c).cast("decimal(18,0)") for c in ("rf", "bf", "ra", "bb"))
+    num = F.lit(6).cast("decimal(1,0)") * (rf * bb - ra * bf)
+    return totals.select("league", "season", "team", round_ratio(num, bf * bb, places=3, wide=True).alias("net_run_rate"))
 
 
 def season_points_table(matches: DataFrame, deliveries: DataFrame) -> DataFrame:

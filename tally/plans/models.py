@@ -164,8 +164,16 @@ def predict_genres(model, titles: DataFrame, top: int = 3) -> DataFrame:
 
 
 def genre_from_description(titles: DataFrame, top: int = 3) -> DataFrame:
-    """Fit the genre model on every title and list each title's ``top`` predicted genres."""
-    return predict_genres(genre_model(titles), titles, top)
+    """List each title's ``top`` predicted genres, from a model that did not see the title.
+
+    Titles are split in two halves by a hash of their id; each half is
+    predicted by the model fitted on the other one.
+    """
+    half = F.pmod(F.xxhash64("show_id"), F.lit(2))
+    first, second = titles.filter(half == 0), titles.filter(half == 1)
+    if first.isEmpty() or second.isEmpty():
+        raise ValueError("too few titles to hold some out")
+    return predict_genres(genre_model(second), first, top).unionByName(predict_genres(genre_model(first), second, top))
 
 
 def _clients(spark: SparkSession, root: str) -> DataFrame:

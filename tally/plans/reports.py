@@ -22,10 +22,18 @@ from tally.sources.schemas import schema_of
 UNUSED_FEED_COLUMNS = ("extras_kind", "extra_runs", "wicket_kind", "fielder", "non_striker", "ingest_ts")
 
 
+def _written(report: DataFrame, path: str) -> str:
+    """Write a side report to the new folder ``path`` -> ``path``."""
+    report.write.mode("errorifexists").parquet(path)
+    return path
+
+
 @dataclass
 class LeagueReport:
+    """The report's own table, and the folders of the side report and the export."""
+
     wicket_takers: DataFrame
-    award_winners: DataFrame
+    award_winners_path: str
     export: str
 
 
@@ -41,8 +49,9 @@ def league_season_report(
     Both files have a header row.  The joined table, with ``loser`` in
     place of the team columns, is written as snappy ORC to the new folder
     ``export_dir``; both reports read that export: each season's leading
-    wicket takers and its most frequent player of the match (by joined
-    delivery rows).
+    wicket takers, and its most frequent player of the match (by joined
+    delivery rows), which is written as Parquet to the new folder
+    ``export_dir``-award-winners.
     """
     deliveries = read_delimited(spark, deliveries_path, schema=schema_of("deliveries")).drop(*drop)
     matches = read_delimited(spark, matches_path, schema=schema_of("matches"))
@@ -50,17 +59,19 @@ def league_season_report(
     exported = read_orc(spark, export_dir)
     return LeagueReport(
         wicket_takers=cricket.top_wicket_takers(exported),
-        award_winners=cricket.top_award_winners(exported),
+        award_winners_path=_written(cricket.top_award_winners(exported), f"{export_dir}-award-winners"),
         export=export_dir,
     )
 
 
 @dataclass
 class TossEconomyReport:
+    """The report's own table, and the folders of its side reports."""
+
     economy_leaders: DataFrame
-    toss_field_wins: DataFrame
-    late_over_scorers: DataFrame
-    chasing_wins_by_city: DataFrame
+    toss_field_wins_path: str
+    late_over_scorers_path: str
+    chasing_wins_by_city_path: str
 
 
 def toss_and_economy_report(
@@ -68,18 +79,19 @@ def toss_and_economy_report(
 ) -> TossEconomyReport:
     """Join the match and delivery files and run the toss, batting and bowling reports.
 
-    The join is written once to ``work_dir`` (a new folder) and every
-    report reads it back.
+    The join is written once to ``work_dir``/joined, where ``work_dir`` is a
+    new folder, and every report reads it back.  The toss, late-over and
+    chasing reports are written as Parquet beside it.
     """
     matches = read_delimited(spark, matches_path, schema=schema_of("matches"))
     deliveries = read_delimited(spark, deliveries_path, schema=schema_of("deliveries"))
-    cricket.enriched_deliveries(deliveries, matches).write.mode("errorifexists").parquet(work_dir)
-    joined = spark.read.parquet(work_dir)
+    cricket.enriched_deliveries(deliveries, matches).write.mode("errorifexists").parquet(f"{work_dir}/joined")
+    joined = spark.read.parquet(f"{work_dir}/joined")
     return TossEconomyReport(
         economy_leaders=cricket.economy_leaders(joined),
-        toss_field_wins=cricket.toss_field_wins(matches, joined),
-        late_over_scorers=cricket.late_over_scorers(joined),
-        chasing_wins_by_city=cricket.chasing_wins_by_city(matches, joined),
+        toss_field_wins_path=_written(cricket.toss_field_wins(matches, joined), f"{work_dir}/toss_field_wins"),
+        late_over_scorers_path=_written(cricket.late_over_scorers(joined), f"{work_dir}/late_over_scorers"),
+        chasing_wins_by_city_path=_written(cricket.chasing_wins_by_city(matches, joined), f"{work_dir}/chasing_wins_by_city"),
     )
 
 
@@ -104,18 +116,20 @@ def read_clients_file(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class BankReport:
+    """The report's own table, and the folders of its side reports."""
+
     top_balances: DataFrame
-    credit_share: DataFrame
-    housing_share_by_job: DataFrame
+    credit_share_path: str
+    housing_share_by_job_path: str
 
 
-def bank_client_report(spark: SparkSession, path: str) -> BankReport:
-    """Credit share, housing share per job and top balances from the client file."""
+def bank_client_report(spark: SparkSession, path: str, out_dir: str) -> BankReport:
+    """Top balances from the client file; credit share and housing share per job are written to ``out_dir``."""
     clients = read_clients_file(spark, path)
     return BankReport(
         top_balances=bank.top_balances(clients),
-        credit_share=bank.credit_share(clients),
-        housing_share_by_job=bank.housing_share_by_job(clients),
+        credit_share_path=_written(bank.credit_share(clients), f"{out_dir}/credit_share"),
+        housing_share_by_job_path=_written(bank.housing_share_by_job(clients), f"{out_dir}/housing_share_by_job"),
     )
 
 

@@ -21,7 +21,9 @@ STATUS_LABELS = ("random", "type", "status")
 
 def words(lines: DataFrame, column: str = "line", keep_empty: bool = True, lower: bool = True) -> DataFrame:
     """One row per word occurrence -> word (other columns dropped)."""
-    return lines.select(F.explode(word_tokens(column, keep_empty=keep_empty, lower=lower)).alias("word"))
+    found = lines.select(F.explode(word_tokens(column, keep_empty=keep_empty, lower=False)).alias("word"))
+    # Folding after the explode is compiled with the aggregate that follows.
+    return found.select(F.lower("word").alias("word")) if lower else found
 
 
 def word_count(lines: DataFrame, column: str = "line", drop_empty: bool = False) -> DataFrame:
@@ -46,8 +48,8 @@ def top_words_per_doc(lines: DataFrame, k: int = 5) -> DataFrame:
     ranking then runs on those counts with the limit applied before the
     shuffle.
     """
-    tokens = lines.select("doc_id", F.explode(word_tokens("line", keep_empty=False)).alias("word"))
-    counts = tokens.groupBy("doc_id", "word").count()
+    tokens = lines.select("doc_id", F.explode(word_tokens("line", keep_empty=False, lower=False)).alias("word"))
+    counts = tokens.groupBy("doc_id", F.lower("word").alias("word")).count()
     w = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.asc("word"))
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -98,7 +100,8 @@ def bigram_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     rest of the stage), words are folded after the explode, and the counts
     combine map-side before the shuffle.
     """
-    w = word_tokens(column, keep_empty=False, lower=False)
+    # The words are a column of their own, so that they are found only once.
+    lines, w = lines.select(word_tokens(column, keep_empty=False, lower=False).alias("w")), F.col("w")
     pairs = F.greatest(F.size(w) - 1, F.lit(0))
     zipped = F.arrays_zip(F.slice(w, 1, pairs).alias("first"), F.slice(w, 2, pairs).alias("second"))
     return (

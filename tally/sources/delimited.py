@@ -42,8 +42,9 @@ def read_delimited(
 
     Without ``schema`` the column names come from the header and types are
     inferred.  Quoting follows RFC 4180 (a doubled quote inside a quoted
-    field); pass ``multiLine='true'`` for quoted line breaks.  An empty
-    unquoted field reads as NULL and a quoted empty field as ''.
+    field), and a quoted field may hold line breaks.  That takes one task per
+    file; pass ``multiLine=False`` to split large files whose fields hold none.
+    An empty unquoted field reads as NULL and a quoted empty field as ''.
     """
     reader = spark.read.option("header", header).option("sep", sep).option("escape", '"')
     # An unquoted empty field is NULL and a quoted empty field is ''.  The
@@ -53,6 +54,7 @@ def read_delimited(
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     reader = reader.option("timestampFormat", TIMESTAMP_FORMAT)
     reader = reader.option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+    reader = reader.option("multiLine", True)
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is None:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of the files at ``path``, in a column ``line``.
 
-    Lines end at '\\n', '\\r\\n' or '\\r'; the terminator is not kept.  Tabs,
+    Lines end at '\\n' only, which is not kept.  Carriage returns, tabs,
     leading spaces, empty lines and non-ASCII text are kept as they are.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line", single_file: bool = False) -> None:

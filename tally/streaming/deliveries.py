@@ -1,14 +1,13 @@
-"""Streaming analyses of the ball-by-ball delivery feed.
+"""Streaming analyses of the ball-by-ball delivery feed and the scorers' feed.
 
-The feed's arrival time ``ingest_ts`` is the event time.  It is stored
-without a time zone; watermarks need a zoned timestamp, so the jobs track a
-zoned copy of it in the session time zone and report window bounds back in
-the feed's own type.
+Both store times without a time zone, and windows are taken on them as they
+are, so the session's time zone has no effect.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,27 +18,27 @@ from tally.sources.delimited import NULL_MARKER, TIMESTAMP_FORMAT, TIMESTAMP_NTZ
 from tally.sources.fs import exists, stream_source
 from tally.sources.schemas import schema_of
 from tally.sources.tables import table_path
-from tally.streaming.sinks import publish_sums, publish_updates, read_latest, read_summed, run_available
+from tally.streaming.sinks import BATCH_COLUMN, publish_totals, read_totals, run_available, stored_batches
 
-_EVENT = "_event_ts"
 INNINGS_COLUMNS = ["match_id", "inning", "runs", "wickets", "legal_balls"]
 WINDOW_COLUMNS = ["window_start", "window_end", "batting_team", "balls", "runs"]
+INNINGS_KEYS, WINDOW_KEYS = INNINGS_COLUMNS[:2], WINDOW_COLUMNS[:3]
 
+# Files of one micro-batch, which bounds its size when a backlog has piled up.
+FILES_PER_BATCH = 200
+SCORER_FEED = "ball_id long, match_id long, inning int, batting_team string, total_runs int, ball_ts timestamp_ntz, ingest_ts timestamp_ntz"
 
-def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The delivery feed at ``source`` (a folder of Parquet files) as a stream."""
-    schema = schema_of("deliveries")
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+def read_feed(
+    spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH, schema: StructType | None = None
+) -> DataFrame:
+    """A feed stored as Parquet files in ``source``, as a stream; the delivery feed unless ``schema`` says otherwise."""
+    schema = schema or schema_of("deliveries")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     # Only the declared columns: folder names such as part=2 add none.
     return reader.parquet(stream_source(spark, source)).select(*schema.fieldNames())
 
 
-def _with_event_time(feed: DataFrame, delay: str) -> DataFrame:
-    return feed.withColumn(_EVENT, F.col("ingest_ts").cast("timestamp")).withWatermark(_EVENT, delay)
-
-
 def innings_sums(balls: DataFrame) -> DataFrame:
     """Runs, wickets and legal balls per match innings of a set of deliveries."""
     legal = F.col("extras_kind").isNull() | ~F.col("extras_kind").isin("wides", "noballs")
@@ -50,87 +49,85 @@ def innings_sums(balls: DataFrame) -> DataFrame:
     )
 
 
-def distinct_feed(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """The feed stream with exact resends (rows equal in every column) removed.
+def _store_new_balls(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the rows of a batch that no earlier batch had, and return them.
 
-    Resends carry the same arrival time, so deduplication state is kept
-    only for ``dedup_delay`` of arrival time and then dropped.
+    Rows lie in folders by batch and arrival day.  Resends carry the same
+    arrival time, so only the batch's own days are searched, however late it is.
     """
-    columns = feed.columns
-    return _with_event_time(feed, dedup_delay).dropDuplicates(columns + [_EVENT]).select(*columns)
-
-
-def innings_totals(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Running runs, wickets and legal balls per match innings, as a streaming aggregate.
-
-    Keeps one state row per innings for ever; :func:`live_innings_totals`
-    computes the same totals without that state.
-    """
-    return innings_sums(distinct_feed(feed, dedup_delay))
+    spark, columns = batch.sparkSession, batch.columns
+    day = F.coalesce(F.to_date("ingest_ts").cast("string"), F.lit("none"))
+    fresh = batch.distinct().withColumn("_day", day)
+    earlier = [b for b in stored_batches(spark, path) if b < batch_id]
+    if earlier:
+        days = [r[0] for r in batch.select(day).distinct().collect()]  # one value per day
+        stored = spark.read.schema(StructType([*batch.schema.fields]).add("_day", "string").add(BATCH_COLUMN, "long"))
+        seen = stored.option("basePath", path).parquet(*[f"{path}/{BATCH_COLUMN}={b}" for b in earlier])
+        seen = seen.where(F.col("_day").isin(days)).select(*[F.col(c).alias(f"_{c}") for c in columns])
+        fresh = fresh.join(seen, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]), "left_anti")
+    target = f"{path}/{BATCH_COLUMN}={batch_id}"
+    fresh.write.mode("overwrite").partitionBy("_day").parquet(target)
+    return spark.read.schema(batch.schema).parquet(target)
 
 
 def live_innings_totals(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    checkpoint: str,
-    dedup_delay: str = "1 hour",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep per-innings runs, wickets and legal balls of the feed at ``source`` current.
 
-    Each micro-batch of new, de-duplicated deliveries is summed per innings
-    and its sums are published to ``out``; the totals are the sums over all
-    batches.  The stream keeps no state per innings (only the bounded
-    deduplication state), so state does not grow with the number of matches,
-    and a ball arriving days late still adds to its innings.  ``checkpoint``
-    holds the stream's progress, so a restarted run continues without losing
-    or double counting rows.
+    Rows equal in every column count once, whichever batches they come in:
+    each batch's new rows are kept in ``out``/balls, and later batches are
+    compared with those of the same arrival days.  ``out``/totals holds the
+    current totals after every batch.  ``checkpoint`` holds the stream's
+    progress, so a restarted run neither loses nor double counts rows.
     """
-    unique = distinct_feed(read_feed(spark, source, max_files_per_trigger), dedup_delay)
-    writer = unique.writeStream.outputMode("append").foreachBatch(publish_sums(out, innings_sums))
-    run_available(writer, checkpoint)
-    return read_summed(spark, out, ["match_id", "inning"], INNINGS_COLUMNS)
 
+    def new_sums(batch_id: int):
+        return lambda batch: innings_sums(_store_new_balls(batch, batch_id, f"{out}/balls"))
 
-def window_totals(feed: DataFrame, width: str = "15 minutes", delay: str = "1 hour") -> DataFrame:
-    """Balls and runs per batting team in tumbling arrival-time windows.
+    def update(batch: DataFrame, batch_id: int) -> None:
+        publish_totals(f"{out}/totals", INNINGS_KEYS, new_sums(batch_id))(batch, batch_id)
 
-    Windows are aligned to the epoch, hence to the hour for widths that
-    divide it; start inclusive, end exclusive.  Window state is dropped
-    once the watermark (latest arrival minus ``delay``) passes the window.
+    run_available(read_feed(spark, source, max_files_per_trigger).writeStream.foreachBatch(update), checkpoint)
+    totals = read_totals(spark, f"{out}/totals", INNINGS_KEYS)
+    return innings_sums(spark.createDataFrame([], schema_of("deliveries"))) if totals is None else totals
+
+
+def window_sums(balls: DataFrame, time: str = "ingest_ts", width: str = "15 minutes") -> DataFrame:
+    """Balls and runs per batting team in consecutive windows of the column ``time``.
+
+    Windows are aligned to the hour for widths that divide it; the start is
+    inclusive, the end exclusive.  Rows without a time are in no window.
     """
-    timed = _with_event_time(feed, delay)
     return (
-        timed.groupBy(F.window(_EVENT, width).alias("w"), "batting_team")
-        .agg(
-            F.count("*").alias("balls"),
-            F.coalesce(F.sum("total_runs"), F.lit(0)).cast("long").alias("runs"),
-        )
-        .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-            "batting_team",
-            "balls",
-            "runs",
-        )
+        balls.where(F.col(time).isNotNull())
+        .groupBy(F.window(time, width).alias("w"), "batting_team")
+        .agg(F.count("*").alias("balls"), F.coalesce(F.sum("total_runs"), F.lit(0)).cast("long").alias("runs"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "batting_team", "balls", "runs")
     )
 
 
+def _stream_windows(feed: DataFrame, out: str, checkpoint: str, summarise) -> DataFrame:
+    spark = feed.sparkSession
+    run_available(feed.writeStream.foreachBatch(publish_totals(out, WINDOW_KEYS, summarise)), checkpoint)
+    totals = read_totals(spark, out, WINDOW_KEYS)
+    return summarise(spark.createDataFrame([], feed.schema)) if totals is None else totals
+
+
 def deliveries_per_window(
     spark: SparkSession,
     source: str,
     out: str,
     checkpoint: str,
     width: str = "15 minutes",
-    delay: str = "1 hour",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Run :func:`window_totals` over ``source``; return every window's current totals."""
-    totals = window_totals(read_feed(spark, source, max_files_per_trigger), width, delay)
-    writer = totals.writeStream.outputMode("update").foreachBatch(publish_updates(out))
-    run_available(writer, checkpoint)
-    return read_latest(spark, out, ["window_start", "batting_team"], WINDOW_COLUMNS)
+    """Balls and runs per batting team and arrival window of the feed at ``source``, kept current in ``out``.
+
+    Every row counts, in whatever order and batches the files are read.
+    """
+    feed = read_feed(spark, source, max_files_per_trigger)
+    return _stream_windows(feed, out, checkpoint, lambda batch: window_sums(batch, "ingest_ts", width))
 
 
 def late_ball_watermark(
@@ -139,25 +136,23 @@ def late_ball_watermark(
     out: str,
     checkpoint: str,
     width: str = "15 minutes",
-    delay: str = "10 minutes",
-    max_files_per_trigger: int | None = None,
+    delay: str = "30 minutes",
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Final window totals, dropping deliveries that arrive after their window closed.
-
-    Runs :func:`window_totals` in append mode: a window is emitted once,
-    when the watermark (latest arrival seen minus ``delay``) passes its
-    end.  A delivery whose window was already emitted is dropped and
-    counted in the stream's ``numRowsDroppedByWatermark``; one whose window
-    is still held may be merged into it.  Windows still open when the
-    available input ends are not emitted; they stay in the checkpoint for
-    the next run.  Returns the emitted windows.
+    """Balls and runs per batting team and bowling window of the scorers' feed, without late balls.
+
+    A ball is late when it arrived more than ``delay`` after the end of its
+    window.  Its own two times decide that while the stream runs, so the result
+    doesn't depend on how the stream is cut into batches, as it would with a
+    watermark over the rows seen so far.
     """
-    totals = window_totals(read_feed(spark, source, max_files_per_trigger), width, delay)
-    writer = totals.writeStream.outputMode("append").format("parquet").option("path", out)
-    run_available(writer, checkpoint)
-    if not exists(spark, f"{out}/_spark_metadata"):
-        return spark.createDataFrame([], totals.schema)
-    return spark.read.parquet(out)
+
+    def in_time(batch: DataFrame) -> DataFrame:
+        end = F.window("ball_ts", width)["end"]
+        return window_sums(batch.where(F.col("ball_ts").isNotNull()).where(F.col("ingest_ts") <= end + F.expr(f"INTERVAL {delay}")), "ball_ts", width)
+
+    feed = read_feed(spark, source, max_files_per_trigger, StructType.fromDDL(SCORER_FEED))
+    return _stream_windows(feed, out, checkpoint, in_time)
 
 
 @dataclass
@@ -194,7 +189,8 @@ def ingest_delivery_feed(
     Files have a header row and are read with the declared deliveries
     schema, never inferred.  A line whose field count is wrong or whose
     field does not parse as its type goes to ``quarantine`` with its file
-    name and raw text instead.  The file stream's log in ``checkpoint``
+    name and raw text instead, and so do all lines of a file whose header
+    isn't the declared columns in their order.  The file stream's log in ``checkpoint``
     records which files were loaded, so rerunning after a stop loads each
     file exactly once; each micro-batch's output replaces only its own
     folder, so a replayed batch is not duplicated.
@@ -204,7 +200,8 @@ def ingest_delivery_feed(
     schema = schema.add(corrupt, "string")
     reader = (
         spark.readStream.schema(schema)
-        .option("header", True)
+        .option("header", False)  # header lines are checked below
+        .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
@@ -221,15 +218,18 @@ def ingest_delivery_feed(
     fields = [f.name for f in schema_of("deliveries").fields]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs come from one parse of the batch's files.
+        # All outputs come from one parse of the batch's files.  A header never
+        # parses as a row, because its first field isn't a number.
         batch.persist()
-        bad = F.col(corrupt).isNotNull()
-        batch.filter(~bad).select(*fields).write.mode("overwrite").parquet(
-            f"{table}/batch_id={batch_id}"
+        header = F.coalesce(F.col(corrupt) == ",".join(fields), F.lit(False))
+        right = batch.where(header).select(F.col("_file").alias("_right")).distinct()
+        lines = batch.where(~header).join(right, F.col("_file") == F.col("_right"), "left")
+        good = F.col("_right").isNotNull() & F.col(corrupt).isNull()
+        lines.where(good).select(*fields).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        raw = F.coalesce(corrupt, F.to_csv(F.struct(*fields)))
+        lines.where(~good).select(F.col("_file").alias("file"), raw.alias("raw"), *fields).write.mode("overwrite").parquet(
+            f"{quarantine}/batch_id={batch_id}"
         )
-        batch.filter(bad).select(F.col("_file").alias("file"), F.col(corrupt).alias("raw"), *fields).write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine}/batch_id={batch_id}")
         batch.unpersist()
 
     run_available(feed.writeStream.foreachBatch(load), checkpoint)
@@ -245,7 +245,7 @@ def _feed_path(root: str) -> str:
 
 def live_innings_totals_job(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "live-innings-totals")
-    return live_innings_totals(spark, _feed_path(root), f"{work}/totals", f"{work}/checkpoint")
+    return live_innings_totals(spark, _feed_path(root), f"{work}/innings", f"{work}/checkpoint")
 
 
 def deliveries_per_window_job(spark: SparkSession, root: str) -> DataFrame:
@@ -255,4 +255,4 @@ def deliveries_per_window_job(spark: SparkSession, root: str) -> DataFrame:
 
 def late_ball_watermark_job(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "late-ball-watermark")
-    return late_ball_watermark(spark, _feed_path(root), f"{work}/windows", f"{work}/checkpoint")
+    return late_ball_watermark(spark, table_path(root, "scorer_feed"), f"{work}/windows", f"{work}/checkpoint")

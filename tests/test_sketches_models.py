@@ -66,17 +66,17 @@ def _power_solution(edges, nodes, damping=0.85):
     return dict(zip(nodes, x / x.sum()))
 
 
-@pytest.mark.parametrize("direct", [True, False])
-def test_pagerank_both_paths(spark, direct):
+def test_pagerank_equals_linear_solution(spark):
     edges = [("a", "b", 1), ("a", "b", 1), ("b", "c", 1), ("c", "a", 2), ("d", "a", 1)]
-    nodes = ["a", "b", "c", "d", "e"]  # e and nothing links from it: a dangling node
+    nodes = ["a", "b", "c", "d", "e"]  # e has no links at all
     e = spark.createDataFrame(edges, "src string, dst string, weight int")
     n = spark.createDataFrame([(x,) for x in nodes], "node string")
-    limit = 100 if direct else 0
-    got = dict(rows(pagerank(n, e, direct_max_nodes=limit, tol=1e-11)))
+    got = dict(rows(pagerank(n, e, tol=1e-9)))
     want = _power_solution(edges, nodes)
     assert abs(sum(got.values()) - 1) < 1e-9
-    assert all(abs(got[k] - want[k]) < 1e-9 for k in nodes)
+    assert all(abs(got[k] - want[k]) < 1e-7 for k in nodes)
+    with pytest.raises(ArithmeticError):
+        pagerank(n, e, tol=1e-9, max_iter=10)
 
 
 def test_team_elo_matches_python_replay(spark, sf):
@@ -147,18 +147,11 @@ def test_client_segments_assign_nearest_centre(spark, sf):
     assert (nearest == complete["segment"].to_numpy()).mean() > 0.99
 
 
-def test_genre_model_beats_chance_on_held_out_titles(spark, sf):
-    titles = spark.read.parquet(f"{sf}/titles.parquet")
-    held = F.xxhash64("show_id") % 5 == 0
-    model = models.genre_model(titles.filter(~held))
-    test = titles.filter(held)
-    top3 = models.predict_genres(model, test, top=3)
-    truth = models.title_genres(test)
-    hit = top3.join(truth, "show_id").groupBy("show_id").agg(
-        F.max(F.array_contains("genres", F.col("genre")).cast("int")).alias("hit")
-    )
-    accuracy = hit.agg(F.avg("hit")).first()[0]
-    n_genres = models.title_genres(titles).select(F.explode("genres")).distinct().count()
-    assert top3.groupBy("show_id").count().filter("count <> 3").count() == 0
-    # Three guesses among n genres would hit an average title's genres far less often at random.
-    assert accuracy > 3.0 / n_genres
+def test_genre_model_learns_words_that_decide_the_genre(spark):
+    # Titles made up for the test: one word in six tells the genre, the others are common to all.
+    genres = ["Dramas", "Comedies", "Westerns", "Docs", "Horror", "Anime"]
+    title = lambda n: (n, genres[n % 6], f"the story of some {genres[n % 6].lower()}word{n % 3} people")
+    titles = spark.createDataFrame([title(n) for n in range(360)], "show_id long, listed_in string, description string")
+    best = {r.show_id: r.genre for r in models.genre_from_description(titles, top=1).collect()}
+    hits = sum(best[n] == genres[n % 6] for n in range(360)) / 360
+    assert hits > 0.9  # a constant answer reaches 1/6

@@ -50,6 +50,17 @@ def test_text_round_trip_keeps_empty_and_tabbed_lines(spark, scratch):
     assert sorted(r[0] for r in rows(read_lines(spark, f"{scratch}/txt"))) == sorted(lines)
 
 
+def test_line_breaks_in_values_and_carriage_returns_are_kept(spark, scratch):
+    df = spark.createDataFrame([(1, "two\nlines", "z"), (2, "a\rb", None)], "id int, a string, b string")
+    write_delimited(df, f"{scratch}/csv")
+    assert same_rows(rows(read_delimited(spark, f"{scratch}/csv", schema=df.schema)), rows(df))
+    assert same_rows(rows(read_delimited(spark, f"{scratch}/csv")), rows(df))  # types inferred
+    loaded = read_delimited_checked(spark, f"{scratch}/csv", df.schema, f"{scratch}/parsed")
+    assert same_rows(rows(loaded.rows), rows(df)) and rows(loaded.rejected) == []
+    write_lines(spark.createDataFrame([("a\rb",), ("c",)], "line string"), f"{scratch}/lines")
+    assert sorted(r[0] for r in rows(read_lines(spark, f"{scratch}/lines"))) == ["a\rb", "c"]
+
+
 def test_orc_export_round_trip_and_no_overwrite(spark, scratch):
     df = spark.createDataFrame(AWKWARD, SCHEMA)
     write_orc(df, f"{scratch}/orc", single_file=True)
@@ -109,6 +120,25 @@ def test_reports_read_their_files(spark, scratch):
     write_delimited(clients, f"{scratch}/bank", sep="|")
     back = reports.read_clients_file(spark, f"{scratch}/bank")
     assert rows(back) == rows(clients)
-    report = reports.bank_client_report(spark, f"{scratch}/bank")
-    assert rows(report.credit_share) == [(0.0, "0.0%")]
+    report = reports.bank_client_report(spark, f"{scratch}/bank", f"{scratch}/reports")
+    assert rows(spark.read.parquet(report.credit_share_path)) == [(0.0, "0.0%")]
+    assert rows(spark.read.parquet(report.housing_share_by_job_path)) == []  # " Yes" isn't "yes"
     assert rows(report.top_balances) == [(30, "primary", 900)]
+
+
+def test_cricket_reports_write_their_side_reports(spark, scratch):
+    ball = "1 match_id, {inning} inning, {over} over_no, 1 ball, '{side}' batting_team, 'B' bowling_team, '{batter}' batter, 'n' non_striker, 'w' bowler, {runs} batter_runs, 0 extra_runs, cast(null as string) extras_kind, {runs} total_runs, 'NA' player_out, cast(null as string) wicket_kind, cast(null as string) fielder, timestamp_ntz'2016-05-01 10:00:00' ingest_ts"
+    balls = [dict(inning=1, over=16, side="A", batter="late", runs=6), dict(inning=2, over=3, side="B", batter="early", runs=4)]
+    deliveries = spark.sql(" UNION ALL ".join("SELECT " + ball.format(**b) for b in balls))
+    matches = spark.sql(
+        "SELECT 1 match_id, 'L' league, 2016 season, date'2016-05-01' match_date, 'Bergen' city, 'v' venue, 'A' team1, 'B' team2, 'B' toss_winner,"
+        " 'field' toss_decision, 'normal' result, 'B' winner, 0 win_by_runs, 3 win_by_wickets, 'early' mom, 0 is_final"
+    )
+    write_delimited(deliveries, f"{scratch}/balls")
+    write_delimited(matches, f"{scratch}/matches")
+    league = reports.league_season_report(spark, f"{scratch}/balls", f"{scratch}/matches", f"{scratch}/export")
+    assert [r["mom"] for r in spark.read.parquet(league.award_winners_path).collect()] == ["early"]
+    toss = reports.toss_and_economy_report(spark, f"{scratch}/matches", f"{scratch}/balls", f"{scratch}/work")
+    assert rows(spark.read.parquet(toss.late_over_scorers_path)) == [("late", 6)]
+    assert rows(spark.read.parquet(toss.chasing_wins_by_city_path)) == [("Bergen", 1)]
+    assert spark.read.parquet(toss.toss_field_wins_path).count() == 1

@@ -14,9 +14,9 @@ def _lines(spark, values, name="line"):
     return spark.createDataFrame([(v,) for v in values], f"{name} string")
 
 
-def test_word_count_reference_lines(spark):
-    got = dict(rows(text.word_count(_lines(spark, ["This cat is hat", "that mat is not cat", "this hat"]))))
-    assert got == {"this": 2, "cat": 2, "is": 2, "hat": 2, "that": 1, "mat": 1, "not": 1}
+def test_word_count_adds_up_over_lines_and_folds_case(spark):
+    got = dict(rows(text.word_count(_lines(spark, ["Rain fell on Oslo", "rain, then snow: RAIN", "snow on snow"]))))
+    assert got == {"rain": 3, "fell": 1, "on": 2, "oslo": 1, "then": 1, "snow": 3}
 
 
 def test_word_count_empty_word_rules(spark):
@@ -25,10 +25,10 @@ def test_word_count_empty_word_rules(spark):
     assert "" not in dict(rows(text.word_count(lines, drop_empty=True)))
 
 
-def test_top_words_keeps_case(spark):
-    # The names in this sentence are made up for the test.
-    lines = _lines(spark, ["Hello, Sam! nice meeting you Sam, you have a nice day!"])
-    assert rows(text.top_words(lines)) == [("Sam", 2), ("nice", 2), ("you", 2)]
+def test_top_words_keeps_case_and_breaks_ties_by_code_point(spark):
+    lines = _lines(spark, ["Kiln kiln kiln", "Oven; oven. Oven", "bread Kiln"])
+    # kiln, Kiln and Oven occur twice; capitals come first.
+    assert rows(text.top_words(lines)) == [("Kiln", 2), ("Oven", 2), ("kiln", 2)]
 
 
 def test_top_words_per_doc(spark):
@@ -57,7 +57,7 @@ def test_parse_fields_fails_on_short_line(spark, line):
         text.parse_fields(df).collect()
 
 
-NUMBERS = [1, 2, 3, 41, 3, 4, 7, 8, 10, 10, 4, 1]
+NUMBERS = [52, 17, 52, 30, 17, 99, 64, 30, 5]
 
 
 @pytest.fixture(scope="module")
@@ -66,12 +66,12 @@ def numbers(spark):
 
 
 def test_value_counts(numbers):
-    assert dict(rows(lists.value_counts(numbers))) == {1: 2, 3: 2, 4: 2, 10: 2, 2: 1, 7: 1, 8: 1, 41: 1}
+    assert dict(rows(lists.value_counts(numbers))) == {5: 1, 17: 2, 30: 2, 52: 2, 64: 1, 99: 1}
 
 
 def test_most_frequent_and_second_highest(numbers, spark):
-    assert rows(lists.most_frequent(numbers)) == [(1, 2)]
-    assert rows(lists.second_highest(numbers)) == [(10,)]
+    assert rows(lists.most_frequent(numbers)) == [(17, 2)]
+    assert rows(lists.second_highest(numbers)) == [(64,)]
     only = spark.createDataFrame([(0, 0, 5), (0, 1, 5), (0, 2, None)], numbers.schema)
     assert rows(lists.second_highest(only)) == []
     nulls = spark.createDataFrame([(0, i, None) for i in range(3)] + [(0, 9, 4)], numbers.schema)
@@ -79,56 +79,43 @@ def test_most_frequent_and_second_highest(numbers, spark):
 
 
 def test_consecutive_flags_and_drop_nth(spark):
-    values = [1, 2, 4, 6, 7, 8, 11, 12]
+    values = [20, 21, 21, 30, 31, 32, 2147483646, 2147483647, 5]
     df = spark.createDataFrame(
         [(7, 10 * i + 3, v) for i, v in enumerate(values)] + [(8, 1, 5), (8, 2, None), (8, 3, 7)],
         "grp long, pos long, v int",
     )
     flags = [r[3] for r in rows(lists.consecutive_flags(df).filter("grp = 7").orderBy("pos"))]
-    assert flags == [None, True, False, False, True, True, False, True]
+    assert flags == [None, True, False, False, True, True, False, True, False]
     assert [r[3] for r in rows(lists.consecutive_flags(df).filter("grp = 8").orderBy("pos"))] == [None, None, None]
     kept = [r[2] for r in rows(lists.drop_nth(df).filter("grp = 7").orderBy("pos"))]
-    assert kept == [1, 2, 4, 6, 7, 11, 12]
+    assert kept == [20, 21, 21, 30, 31, 2147483646, 2147483647, 5]
     assert lists.drop_nth(df).filter("grp = 8").count() == 3
 
 
 def test_top_paid_over_40(spark):
     staff = spark.createDataFrame(
-        [(1, "e1", 28, 50000), (2, "e2", 67, 100000), (3, "e3", 48, 20000), (4, "e4", 55, 30000), (5, "e5", None, 10**6), (6, "e6", 50, None)],
+        [(n, f"employee {n}", age, salary) for n, age, salary in [
+            (11, 40, 91000),  # not older than 40
+            (12, 41, 64500), (13, 58, 72000), (14, 63, 64500),  # 12 and 14 tie
+            (15, None, 99000), (16, 45, None),
+        ]],
         "emp_id long, name string, age int, salary int",
     )
-    assert rows(lists.top_paid_over_40(staff)) == [("e2",), ("e4",)]
+    assert rows(lists.top_paid_over_40(staff)) == [("employee 13",), ("employee 12",)]
 
 
 def test_top_scores(spark):
-    # The people below are made up for the test.
     people = spark.createDataFrame(
         [
-            ("Ali", 0, [100]),
-            ("Barbara", 1, [300, 250, 100]),
-            ("Cesar", 1, [350, 100]),
-            ("Dongmei", 1, [400, 100]),
-            ("Eli", 2, [250]),
-            ("Florita", 2, [500, 300, 100]),
-            ("Gatimu", 3, [300, 100]),
-            ("Twice", 4, [9, 9]),
-            ("Nulls", 5, [None]),
-            ("Empty", 6, []),
-            ("Nodept", None, [1, 2]),
+            ("p1", 8, [61, 74]), ("p2", 8, [74]), ("p3", 8, [12, 73]),  # two people share the best score
+            ("p4", 9, [55, 55, 20]),  # one reached it twice
+            ("p5", 10, [None]), ("p6", 11, []), ("p7", None, [33, 48]),
         ],
         "name string, department int, scores array<int>",
     )
     got = rows(lists.top_scores(people))
-    assert got == [
-        (None, "Nodept", 2),
-        (0, "Ali", 100),
-        (1, "Dongmei", 400),
-        (2, "Florita", 500),
-        (3, "Gatimu", 300),
-        (4, "Twice", 9),
-        (4, "Twice", 9),
-        (5, "Nulls", None),
-    ]
+    assert [r[0] for r in got] == [None, 8, 8, 9, 9, 10]
+    assert same_rows(got, [(None, "p7", 48), (8, "p1", 74), (8, "p2", 74), (9, "p4", 55), (9, "p4", 55), (10, "p5", None)])
 
 
 def test_chunked_lists_equal_one_window_per_list(spark):
