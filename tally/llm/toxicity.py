@@ -29,6 +29,7 @@ from tally.sources import read_table
 THRESHOLD = 0.3
 SAMPLE_ROWS = 6000  # labelled documents of each label that the model is fitted on, at most
 PREFIXES = (3, 4, 5, 6)  # bytes; the whole word comes on top
+# Buckets are 16-bit numbers.
 BUCKETS, DIM, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 8
 EPOCHS, RATE = 6, 0.02
 
@@ -38,8 +39,8 @@ def text_features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for _, data, offsets in text_slices(column):
         starts, ends, first = find_words(data, offsets, ALPHANUMERIC)
         hashes = hash_spans(data, starts, ends, *(np.minimum(starts + n, ends) for n in PREFIXES))
-        kinds = [((h + np.uint64(k)) >> np.uint64(48)).astype(np.int32) for k, h in enumerate(hashes)]
-        yield np.stack(kinds, axis=1) if len(starts) else np.zeros((0, len(hashes)), np.int32), first
+        kinds = [((h + np.uint64(k)) >> np.uint64(48)).astype(np.uint16) for k, h in enumerate(hashes)]
+        yield np.stack(kinds, axis=1) if len(starts) else np.zeros((0, len(hashes)), np.uint16), first
 
 
 @dataclass
@@ -242,7 +243,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     """Fit a model on a bounded sample of the labelled documents that aren't held out."""
     os.environ.setdefault("OMP_NUM_THREADS", "1")
     known = F.coalesce(~held_out(F.col("doc_id")), F.lit(False))
-    return fit(*labelled_sample(docs.where(known), labels, rows))
+    model = fit(*labelled_sample(docs.where(known), labels, rows))
+    pa.default_memory_pool().release_unused()  # of the sample's texts
+    return model
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
