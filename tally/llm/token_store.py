@@ -14,6 +14,7 @@ a reader finds the chunks it needs without decompressing others.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ from tally.sources import fresh_dir, read_table
 BLOCK_IDS = 4096
 CHUNK_IDS = 1 << 20
 END_ID = 1
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 
 CHUNK_FIELDS = (
     "part int, chunk int, first_doc bigint, n_docs bigint, n_ids bigint, width int, bits boolean, doc_ids binary, planes array<binary>"
@@ -62,6 +63,9 @@ def from_planes(planes: list[bytes], n: int, width: int, bits: bool) -> np.ndarr
     return octets.view("<u4").reshape(-1)[:n]
 
 
+_LETTERS = re.compile(rb"([a-z]+)([.,:;!?%$&*#]*)")
+
+
 class WordCache(dict):
     """Token ids of words by their UTF-8 bytes, as little-endian 32-bit values."""
 
@@ -75,9 +79,22 @@ class WordCache(dict):
         self[word] = found = np.array(ids, "<u4").tobytes()
         return found
 
+    def _letters(self, word: bytes) -> bytes:
+        if word not in self:
+            self[word] = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+        return self[word]
+
     def learn(self, words: set[bytes]) -> None:
         """Tokenise the words that aren't known yet in one call."""
-        new = [w for w in words if w not in self]
+        new = []
+        for word in words:
+            if word not in self:
+                if parts := _LETTERS.fullmatch(word):
+                    # Letters and the signs after them are separate tokens, and small ASCII letters need no normalising.
+                    found = self._letters(parts[1])
+                    self[word] = found + self[parts[2]] if parts[2] else found
+                else:
+                    new.append(word)
         for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
 

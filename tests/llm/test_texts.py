@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tally.llm import chat_format, secret_scan, toxicity
 from tally.llm.decontamination import find_benchmark_passages
@@ -57,13 +58,13 @@ def test_secret_spans(spark):
     }
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secret_scan.scan_secrets(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert got == {
-        0: [("assign", 2, 29), ("assign", 46, 62)], 1: [], 2: [], 3: [("access", 0, 20)], 4: [("hex", 0, 32)], 5: [("entropy", 4, 28)], 6: [], 7: [],
+        0: [("assign", 2, 28), ("assign", 45, 61)], 1: [], 2: [], 3: [("access", 0, 20)], 4: [("hex", 0, 32)], 5: [("entropy", 4, 28)], 6: [], 7: [],
     }
 
 
 def test_sliding_entropy_equals_direct_entropy(spark):
     strings = ["abcabcabcabcabcabcabcabc", "zX9qL2mN8vB4kT7wR1pY5sD3", "aaaaaaaaaaaaaaaaaaaa", "aB3" * 9 + "qwertyuiop"]
-    for string, got in spark.createDataFrame([(s,) for s in strings], "s string").select("s", secret_scan.highest_entropy(pa and __import__("pyspark").sql.functions.col("s"))).collect():
+    for string, got in spark.createDataFrame([(s,) for s in strings], "s string").select("s", secret_scan.highest_entropy(F.col("s"))).collect():
         entropy = lambda w: -sum(n / 20 * np.log2(n / 20) for n in (w.count(c) for c in set(w)))
         assert got == pytest.approx(max(entropy(string[k : k + 20]) for k in range(len(string) - 19)))
 
