@@ -63,35 +63,41 @@ def from_planes(planes: list[bytes], n: int, width: int, bits: bool) -> np.ndarr
     return octets.view("<u4").reshape(-1)[:n]
 
 
-_LETTERS = re.compile(rb"([a-z]+)([.,:;!?%$&*#]*)")
+_LETTERS = re.compile(rb"([a-z\x80-\xff]+)([.,:;!?%$&*#]*)")
 
 
 class WordCache(dict):
     """Token ids of words by their UTF-8 bytes, as little-endian 32-bit values."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
         self[word] = found = np.array(ids, "<u4").tobytes()
         return found
 
-    def _letters(self, word: bytes) -> bytes:
-        if word not in self:
-            self[word] = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
-        return self[word]
+    def _letters(self, word: str) -> bytes:
+        key = word.encode()
+        if key not in self:
+            symbols = word if word.isascii() else self.byte_level.pre_tokenize_str(word)[0][0]
+            self[key] = np.array([t.id for t in self.model.tokenize(symbols)], "<u4").tobytes()
+        return self[key]
 
     def learn(self, words: set[bytes]) -> None:
         """Tokenise the words that aren't known yet in one call."""
         new = []
         for word in words:
             if word not in self:
-                if parts := _LETTERS.fullmatch(word):
-                    # Letters and the signs after them are separate tokens, and small ASCII letters need no normalising.
-                    found = self._letters(parts[1])
+                parts = _LETTERS.fullmatch(word)
+                letters = parts[1].decode().lower() if parts else ""
+                if letters.isalpha() and max(letters) < "\u0300":
+                    # Letters and the signs after them are separate tokens, and Latin letters need no other normalising.
+                    found = self._letters(letters)
                     self[word] = found + self[parts[2]] if parts[2] else found
                 else:
                     new.append(word)
