@@ -195,9 +195,7 @@ def _calibrate(model: Model, rows: list[np.ndarray], toxic: np.ndarray, language
     """Choose each language's threshold; one with few toxic rows takes that of all."""
     if not toxic.any():
         return
-    features = np.concatenate(rows)
-    first = np.r_[0, np.cumsum([len(r) for r in rows])]
-    logits = model.logits(features, first)
+    logits = np.concatenate([model.logits(r, np.array([0, len(r)])) for r in rows])  # one text's vectors at a time
     overall = best_threshold(logits, toxic)
     for k in range(len(model.shifts)):
         own = language == k
