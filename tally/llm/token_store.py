@@ -188,7 +188,7 @@ def write_token_files(
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):  # one chunk at a time
             ids = from_planes([expand(p) for p in row["planes"]], row["n_ids"], row["width"], row["bits"])
             index = np.frombuffer(expand(row["doc_ids"]), "<i8").reshape(-1, 3)
             ends = np.cumsum(index[:, 2])
@@ -215,17 +215,22 @@ def _starts(chunks: DataFrame) -> DataFrame:
     return own.join(parts, "part").select("part", "chunk", (F.col("part_start") + F.col("chunk_start")).alias("start"))
 
 
+def _placed_chunks(spark: SparkSession, path: str) -> DataFrame:
+    chunks = spark.read.schema(CHUNK_FIELDS).parquet(path)
+    return chunks.join(_starts(chunks), ["part", "chunk"])
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a folder of token files -> doc_id, start, ids.
 
     ``start`` is the number of ids of all documents before this one.
     """
-    chunks = spark.read.schema(CHUNK_FIELDS).parquet(path)
-    return chunks.join(_starts(chunks), ["part", "chunk"]).mapInArrow(_decode, "doc_id bigint, start bigint, ids array<bigint>")
+    return _placed_chunks(spark, path).mapInArrow(_decode, "doc_id bigint, start bigint, ids array<bigint>")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """Length and checksum of each document of the chunks, decoded in the same Python process."""
+    for batch in _decode(batches):
         ids = batch.column("ids")
         values, ends = ids.flatten().to_numpy().astype("<u4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
         sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
@@ -243,8 +248,7 @@ def token_files_summary(docs: DataFrame, vocabulary: str, path: str | None = Non
     """
     path = path or fresh_dir(docs.sparkSession, "token-files")
     write_token_files(docs, path, vocabulary)
-    read = read_token_files(docs.sparkSession, path)
-    return read.mapInArrow(_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return _placed_chunks(docs.sparkSession, path).mapInArrow(_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def token_files_job(spark: SparkSession, root: str) -> DataFrame:

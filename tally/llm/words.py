@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes, which bounds the
 # memory of the arrays made per byte.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
