@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import parse_year, round_ratio, split_list
-from tally.sources import read_table
+from tally.sources import read_table, work_root
 
 PASS_THROUGH = ("show_id", "kind", "title", "release_year", "rating", "duration")
 FACETS = (("cast_list", "actor"), ("director", "made_by"), ("country", "made_in"), ("listed_in", "genre"))
@@ -40,6 +40,33 @@ def title_facets(titles: DataFrame, clean: bool = False) -> DataFrame:
     return out.select(*PASS_THROUGH, *[dst for _, dst in FACETS], "month")
 
 
+def costar_distance(titles: DataFrame) -> DataFrame:
+    """Degrees of separation from the most credited person -> person, distance.
+
+    People are the trimmed names in ``cast_list`` and ``director``; two are
+    linked when a title names both.  The start, with distance 0, is the person
+    in most titles, the first by code point among equals.  People whom no chain
+    of links reaches have a NULL distance.
+
+    Each step goes from the people reached last to their titles and on to those
+    titles' people, so pairs of people are never formed.
+    """
+    work_root(titles.sparkSession)  # makes sure that there is a checkpoint folder
+    names = [F.coalesce(split_list(c, trim=True), F.array().cast("array<string>")) for c in ("cast_list", "director")]
+    credits = titles.select("show_id", F.explode(F.array_distinct(F.concat(*names))).alias("person"))
+    credits = credits.filter(F.col("person") != "").checkpoint()
+    counts = credits.groupBy("person").count()
+    reached = counts.orderBy(F.desc("count"), "person").limit(1).select("person", F.lit(0).alias("distance")).checkpoint()
+    latest, distance = reached, 0
+    while not latest.isEmpty():
+        distance += 1
+        shared = credits.join(latest, "person", "left_semi").select("show_id").distinct()
+        people = credits.join(shared, "show_id", "left_semi").select("person").distinct()
+        latest = people.join(reached, "person", "left_anti").withColumn("distance", F.lit(distance)).checkpoint()
+        reached = reached.unionByName(latest)
+    return counts.select("person").join(reached, "person", "left")
+
+
 def valid_years(titles: DataFrame) -> DataFrame:
     """Titles whose release year reads as a number -> show_id, release_year (int)."""
     year = parse_year("release_year")
@@ -200,5 +227,9 @@ def titles_added_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return titles_added_by_month(_titles(spark, root))
 
 
+def costar_distance_job(spark: SparkSession, root: str) -> DataFrame:
+    return costar_distance(_titles(spark, root))
+
+
 def director_title_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return director_title_counts(_titles(spark, root))

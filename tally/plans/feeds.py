@@ -1,8 +1,8 @@
-"""Keeping the match and delivery tables right: resend removal, change feeds, exports."""
+"""Work on the match and delivery tables that needs each ball or change once: resend removal, change feeds, audits, form, exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.plans.cricket import enriched_deliveries, match_losers
@@ -68,6 +68,83 @@ def apply_match_updates(matches: DataFrame, updates: DataFrame) -> DataFrame:
     return out.select(*[pick(c) for c in MATCH_COLUMNS])
 
 
+def match_history(matches: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each match's record, with the time span in which it was valid.
+
+    The row in ``matches`` is the first version, from an unknown time on
+    (``valid_from`` NULL).  Each 'upsert' starts a version with its own values,
+    NULLs included; a 'delete' only ends one.  Of changes at the same time the
+    one with the highest ``update_id`` counts, and other kinds of change are
+    ignored.  ``valid_to`` is NULL for the version that still holds.
+    """
+    counting = (
+        updates.filter(F.col("op").isin("upsert", "delete"))
+        .groupBy("match_id", F.col("updated_at").alias("valid_from"))
+        .agg(F.max(F.struct("update_id", "op", *CHANGED)).alias("change"))
+        .select("match_id", "valid_from", "change.op", *[f"change.{c}" for c in CHANGED])
+    )
+    no_time = F.lit(None).cast(updates.schema["updated_at"].dataType)
+    first = matches.select("match_id", no_time.alias("valid_from"), F.lit("upsert").alias("op"), *CHANGED)
+    in_time = Window.partitionBy("match_id").orderBy(F.asc_nulls_first("valid_from"))
+    versions = first.unionByName(counting).withColumn("valid_to", F.lead("valid_from").over(in_time))
+    return versions.filter(F.col("op") == "upsert").select("match_id", "valid_from", "valid_to", *CHANGED)
+
+
+def match_result_audit(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Recorded winners checked against the balls -> match_id, team1_runs, team2_runs, finding.
+
+    Lists every match of either table.  ``finding`` is 'no match' (only balls
+    exist), 'no deliveries', 'no result', 'agrees' (the winner made more runs,
+    or nobody won and the totals are equal) or 'differs'.  Resent balls count
+    once.  Balls are totalled per match and team before they meet the matches.
+    """
+    totals = distinct_deliveries(deliveries).groupBy("match_id", "batting_team").agg(F.sum(F.col("batter_runs") + F.col("extra_runs")).alias("runs"))
+    record = matches.select("match_id", "team1", "team2", "result", "winner", F.lit(True).alias("known"))
+    runs_of = lambda team: F.when(F.first("known"), F.coalesce(F.sum(F.when(F.col("batting_team") == F.col(team), F.col("runs"))), F.lit(0)))
+    audited = (
+        record.join(totals.withColumn("bowled", F.lit(True)), "match_id", "full_outer")
+        .groupBy("match_id")
+        .agg(
+            runs_of("team1").alias("team1_runs"),
+            runs_of("team2").alias("team2_runs"),
+            F.first("known").alias("known"),
+            F.first("bowled").alias("bowled"),
+            *[F.first(c).alias(c) for c in ("team1", "team2", "result", "winner")],
+        )
+    )
+    more = F.when(F.col("team1_runs") > F.col("team2_runs"), F.col("team1")).when(F.col("team2_runs") > F.col("team1_runs"), F.col("team2"))
+    finding = (
+        F.when(F.col("known").isNull(), "no match")
+        .when(F.col("bowled").isNull(), "no deliveries")
+        .when(F.col("result") == "no result", "no result")
+        .when(F.col("winner").eqNullSafe(more), "agrees")
+        .otherwise("differs")
+    )
+    return audited.select("match_id", "team1_runs", "team2_runs", finding.alias("finding"))
+
+
+def batter_form(matches: DataFrame, deliveries: DataFrame, last: int = 5) -> DataFrame:
+    """Each batter's mean runs over their latest ``last`` matches -> match_id, batter, match_date, runs, form.
+
+    Only matches in which the batter faced a ball count, in order of date and
+    match_id.  Resent balls count once.  A batter's matches are cut by day, and
+    every day is given the last few scores of the days before it, so a batter
+    who plays in very many matches is spread over many tasks.
+    """
+    scores = distinct_deliveries(deliveries).groupBy("match_id", "batter").agg(F.sum("batter_runs").alias("runs"))
+    scores = scores.join(matches.select("match_id", "match_date"), "match_id")
+    day = Window.partitionBy("batter", "match_date")
+    ending = scores.withColumn("place", F.row_number().over(day.orderBy(F.desc("match_id")))).filter(F.col("place") < last)
+    ending = ending.groupBy("batter", "match_date").agg(F.sort_array(F.collect_list(F.struct("match_id", "runs"))).alias("scores"))
+    days_before = Window.partitionBy("batter").orderBy("match_date").rowsBetween(1 - last, -1)
+    earlier = ending.select("batter", "match_date", F.flatten(F.collect_list("scores.runs").over(days_before)).alias("earlier"))
+    same_day = F.collect_list("runs").over(day.orderBy("match_id").rowsBetween(1 - last, 0))
+    known = scores.withColumn("same_day", same_day).join(earlier, ["batter", "match_date"]).withColumn("all", F.concat("earlier", "same_day"))
+    latest = F.slice("all", F.greatest(F.size("all") - (last - 1), F.lit(1)), last)
+    form = F.aggregate(latest, F.lit(0).cast("bigint"), lambda total, runs: total + runs) / F.size(latest)
+    return known.select("match_id", "batter", "match_date", "runs", form.alias("form"))
+
+
 def merge_match_updates(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
     """Replace the versioned matches table at ``table`` by its merge with ``updates``.
 
@@ -98,6 +175,18 @@ def delivery_feed_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     return delivery_feed_dedup(spark, read_table(spark, root, "deliveries"), out)
 
 
+def match_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return match_history(read_table(spark, root, "matches"), read_table(spark, root, "match_updates"))
+
+
+def match_result_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return match_result_audit(read_table(spark, root, "matches"), read_table(spark, root, "deliveries"))
+
+
+def batter_form_job(spark: SparkSession, root: str) -> DataFrame:
+    return batter_form(read_table(spark, root, "matches"), read_table(spark, root, "deliveries"))
+
+
 def export_enriched_orc_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "enriched-orc")
     return export_enriched_orc(

@@ -111,6 +111,19 @@ def bigram_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """Where each case-folded word occurs -> word, doc_id, occurrences, line_nos.
+
+    ``line_nos`` lists the document's lines that hold the word, ascending and
+    each once.  Common words are spread over as many groups as they have
+    documents, and each group is combined before the shuffle.
+    """
+    tokens = lines.select("doc_id", "line_no", F.explode(word_tokens("line", keep_empty=False, lower=False)).alias("word"))
+    return tokens.groupBy(F.lower("word").alias("word"), "doc_id").agg(
+        F.count("*").alias("occurrences"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
+    )
+
+
 def _doc_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "doc_lines")
 
@@ -143,5 +156,9 @@ def approx_heavy_words_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_heavy_words(_doc_lines(spark, root))
 
 
+def word_index_job(spark: SparkSession, root: str) -> DataFrame:
+    return word_index(_doc_lines(spark, root))
+
+
 def bigram_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return bigram_counts(_doc_lines(spark, root))

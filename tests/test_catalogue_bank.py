@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from helpers import rows, same_rows
@@ -189,3 +191,20 @@ def test_director_title_counts_trims_and_counts_once_per_title(spark):
     )
     got = rows(catalogue.director_title_counts(titles))
     assert same_rows(got, [("Ann Lee", "Movie", 2), ("Bo Chan", "Movie", 1), ("Ann Lee", "TV Show", 1)])
+
+
+def test_costar_distance_equals_a_plain_search(spark, tables_root):
+    titles = spark.read.parquet(f"{tables_root}/odd/titles.parquet").select("show_id", "cast_list", "director")
+    # Made up: two people whom nobody else shares a title with.
+    titles = titles.unionByName(spark.createDataFrame([(-1, " Ada Testperson ,, Bo Testperson", None)], titles.schema))
+    casts = [{n.strip(" ") for n in f"{r.cast_list or ''},{r.director or ''}".split(",")} - {""} for r in titles.collect()]
+    counts = Counter(name for cast in casts for name in cast)
+    latest = {min(counts, key=lambda n: (-counts[n], n))}
+    expected = dict.fromkeys(counts)
+    distance = 0
+    while latest:
+        expected.update(dict.fromkeys(latest, distance))
+        latest = {n for cast in casts if cast & latest for n in cast if expected[n] is None}
+        distance += 1
+    assert expected["Ada Testperson"] is None
+    assert sorted(rows(catalogue.costar_distance(titles)), key=str) == sorted(expected.items(), key=str)
