@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from tally.sources import read_table
 
 NUMERIC_FEATURES = ("age", "balance", "duration", "campaign", "previous")
 FLAG_FEATURES = ("housing", "loan")
+# What is known of a client before a call; the call's duration is not.
+KNOWN_LABELS = ("job", "marital", "education", "in_default", "housing", "loan", "contact", "month", "poutcome")
+KNOWN_NUMBERS = ("age", "balance", "campaign", "pdays", "previous")
 SEGMENT_FEATURES = ("age", "balance", "duration", "campaign", "pdays", "previous")
 
 
@@ -77,6 +80,43 @@ def subscription_model(clients: DataFrame, l2: float = 0.005) -> DataFrame:
     return spark.createDataFrame(values, "feature string, coefficient double")
 
 
+def subscription_scores(clients: DataFrame) -> DataFrame:
+    """Each client's chance of subscribing, from what is known before the call -> client_id, probability.
+
+    Rows with the same client_id are copies and count once.  Clients are
+    split in two halves by a hash of their id, and each half is scored by a
+    logistic model fitted on the other one, so a client's own answer never
+    enters its score.  A missing attribute counts as a value of its own.
+    Where the other half holds only one answer, or none, its share of
+    subscribers, drawn a little towards one half, is everyone's score.
+    """
+    label = lambda c: F.coalesce(F.lower(F.trim(c)), F.lit("missing")).alias(c)
+    number = lambda c: F.coalesce(F.signum(c) * F.log1p(F.abs(F.col(c).cast("double"))), F.lit(0.0)).alias(c)
+    missing = [F.col(c).isNull().cast("string").alias(f"no_{c}") for c in ("age", "balance")]
+    features = [*map(label, KNOWN_LABELS), *map(number, KNOWN_NUMBERS), *missing]
+    people = clients.dropDuplicates(["client_id"]).select(
+        "client_id",
+        F.pmod(F.xxhash64("client_id"), F.lit(2)).alias("half"),
+        F.when(F.col("subscribed").isin("yes", "no"), (F.col("subscribed") == "yes").cast("double")).alias("label"),
+        *features,
+    )
+    names = [*KNOWN_LABELS, *KNOWN_NUMBERS, *[f"no_{c}" for c in ("age", "balance")]]
+    hashed = FeatureHasher(inputCols=names, outputCol="features", numFeatures=1 << 12).transform(people)
+    hashed = hashed.select("client_id", "half", "label", "features")
+    answers = {r["half"]: r for r in people.groupBy("half").agg(F.count("label").alias("n"), F.sum("label").alias("yes")).collect()}
+
+    def scored(half: int) -> DataFrame:
+        own, other = hashed.where(F.col("half") == half), answers.get(1 - half)
+        n, yes = (other["n"], other["yes"] or 0.0) if other else (0, 0.0)
+        if yes in (0, n):
+            return own.select("client_id", F.lit((yes + 0.5) / (n + 1)).alias("probability"))
+        teachers = hashed.where((F.col("half") != half) & F.col("label").isNotNull())
+        model = LogisticRegression(regParam=0.002, family="binomial").fit(teachers)
+        return model.transform(own).select("client_id", vector_to_array("probability")[1].alias("probability"))
+
+    return scored(0).unionByName(scored(1))
+
+
 def client_segments(clients: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Segments of clients by age, balance and call behaviour (k-means on scaled values).
 
@@ -184,6 +224,10 @@ def subscription_model_job(spark: SparkSession, root: str) -> DataFrame:
     return subscription_model(_clients(spark, root))
 
 
+def subscription_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    return subscription_scores(_clients(spark, root))
+
+
 def client_segments_job(spark: SparkSession, root: str) -> DataFrame:
     return client_segments(_clients(spark, root))
 

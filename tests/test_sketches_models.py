@@ -134,6 +134,30 @@ def test_subscription_model_needs_both_labels(spark):
     assert rows(models.subscription_model(df)) == []
 
 
+def test_subscription_scores_find_likely_clients_without_their_own_answers(spark, tables_root):
+    clients = spark.read.parquet(f"{tables_root}/sf0.1/account_holders.parquet")
+    scores = models.subscription_scores(clients).toPandas().set_index("client_id")["probability"]
+    answers = clients.select("client_id", "subscribed").dropDuplicates(["client_id"]).toPandas().set_index("client_id")["subscribed"] == "yes"
+    assert scores.index.is_unique and set(scores.index) == set(answers.index) and scores.between(0, 1).all()
+    best = scores.nlargest(len(scores) // 10).index
+    assert answers[best].mean() >= 1.5 * answers.mean() and abs(scores.mean() - answers.mean()) <= 0.01
+    # Another answer of one client, and other call durations of all, leave its score as it was.
+    one = int(best[0])
+    other = F.when(F.col("subscribed") == "yes", "no").otherwise("yes")
+    changed = clients.withColumn("subscribed", F.when(F.col("client_id") == one, other).otherwise(F.col("subscribed"))).withColumn("duration", F.lit(7))
+    again = dict(rows(models.subscription_scores(changed)))
+    assert abs(again[one] - scores[one]) < 1e-6
+
+
+def test_subscription_scores_of_few_or_bare_clients(spark, tables_root):
+    clients = spark.read.parquet(f"{tables_root}/odd/account_holders.parquet")
+    assert rows(models.subscription_scores(clients.limit(0))) == []
+    single = clients.limit(1).select(*[F.col(c) if c == "client_id" else F.lit(None).cast(t).alias(c) for c, t in clients.dtypes])
+    assert [p for _, p in rows(models.subscription_scores(single))] == [0.5]
+    got = rows(models.subscription_scores(clients))
+    assert len(got) == clients.select("client_id").distinct().count() and all(0 <= p <= 1 for _, p in got)
+
+
 def test_client_segments_assign_nearest_centre(spark, sf):
     clients = spark.read.parquet(f"{sf}/account_holders.parquet")
     seg = models.client_segments(clients, k=4).toPandas()
