@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,20 +26,29 @@ BROADCAST_HOSTS = 100_000
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text isn't part of an article.
-SKIPPED = frozenset(
-    "head script style template noscript svg math canvas iframe object nav header footer aside form button select textarea dialog menu".split()
+#: Elements whose text is never shown as part of a page's text.
+UNREAD = frozenset("head script style template noscript svg math canvas iframe object button select textarea".split())
+#: Elements that stand beside an article.
+ASIDES = frozenset("nav header footer aside form dialog menu".split())
+#: Whole class names and ids, without digits at their end, of menus, notices, adverts and sidebars.
+ASIDE_NAMES = frozenset(
+    """nav navbar nav-bar nav-menu nav-links navigation main-nav site-nav top-nav post-navigation menu main-menu breadcrumb breadcrumbs pagination pager
+    header site-header footer site-footer page-footer sidebar side-bar left-sidebar right-sidebar aside widget widget-area
+    ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot banner sponsored promo notice popup modal login
+    newsletter newsletter-signup subscribe share share-buttons sharing social social-links social-share search search-box search-form
+    related related-posts related-articles recommended""".split()
 )
-#: Words in a class or an id that mark menus, notices, adverts, sidebars and comments.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|header|footer|sidebar|aside|widget|ads?|adverts?|advertisement|advertising|banner|sponsored|promo"
-    r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|replies|disqus|login|search|pagination|pager)(?:$|[\s_\d-])",
-    re.I,
+#: The same for comments and consent texts, which are often longer than the article.
+LONG_NAMES = frozenset(
+    """comment comments comment-list comment-form comments-area comments-section replies disqus disqus-thread
+    cookie cookies cookie-banner cookie-notice cookie-consent consent""".split()
 )
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
-    "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Blocks that are text themselves: a class or an id such as ``search`` tells what they are about.
+TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote html body main".split())
 #: Elements that can hold a page's main text.
 CONTAINERS = frozenset("article body div main section td".split())
 #: Start tags that end an open element of the same kind.
@@ -50,13 +60,77 @@ _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style",
 _SPACE = re.compile(r"\s+")
 
 
-class Container:
-    """An element that may hold the main text, with its blocks so far."""
+class Span:
+    """An element's blocks: those from ``begin`` up to ``end``."""
 
-    __slots__ = ("path", "blocks", "size")
+    __slots__ = ("begin", "end", "long")
 
-    def __init__(self, path: str):
-        self.path, self.blocks, self.size = path, [], 0
+    def __init__(self, begin: int, long: bool = False):
+        self.begin, self.end, self.long = begin, begin, long
+
+
+def _covered(spans: Iterable[Span]) -> Iterator[int]:
+    """The blocks of spans in page order, each once."""
+    done = 0
+    for span in spans:
+        yield from range(max(span.begin, done), span.end)
+        done = max(done, span.end)
+
+
+class Blocks:
+    """A page's blocks in page order: texts, their lengths, and their lengths outside links."""
+
+    __slots__ = ("texts", "lengths", "free")
+
+    def __init__(self):
+        self.texts, self.lengths, self.free = [], [], []
+
+    def hide(self, asides: list[Span]) -> None:
+        """Empty the blocks of ``asides``, except of those that hold most of the page's text outside links.
+
+        Comments and consent texts count only on a page without other text.
+        When all text lies in asides, only those made of links are emptied.
+        """
+        free = self.free.copy()
+        for i in _covered(a for a in asides if a.long):
+            free[i] = 0
+        before = [0, *accumulate(free)]
+        total = before[-1]
+        hidden = [a for a in asides if (total > 0 if a.long else 2 * (before[a.end] - before[a.begin]) <= total)]
+        covered = set(_covered(hidden))
+        if total and not any(n for i, n in enumerate(free) if i not in covered):
+            lengths = [0, *accumulate(self.lengths)]
+            hidden = [a for a in hidden if a.long or 2 * (before[a.end] - before[a.begin]) < lengths[a.end] - lengths[a.begin]]
+            covered = set(_covered(hidden))
+        for i in covered:
+            self.texts[i], self.lengths[i], self.free[i] = "", 0, 0
+
+
+class Container(Span):
+    """An element that may hold the main text."""
+
+    __slots__ = ("path", "parent", "page", "size")
+
+    def __init__(self, path: str, parent: Container | None, page: Blocks):
+        super().__init__(len(page.texts))
+        self.path, self.parent, self.page, self.size = path, parent, page, 0.0
+
+    @property
+    def blocks(self) -> list[str]:
+        return [text for text in self.page.texts[self.begin : self.end] if text]
+
+
+def _aside(name: str, marks: dict[str, str], inside: list[str]) -> Span | None:
+    """A span, still without place, if an element stands beside the article by its kind, class or id."""
+    if name not in BLOCKS or name in TEXT_BLOCKS:
+        return None
+    names = {n.replace("_", "-").rstrip("0123456789-") for value in marks.values() for n in value.lower().split()}
+    if name in ASIDES:
+        names.add(name)
+    if "article" in inside or "main" in inside:
+        names.discard("header")  # the article's own, with its title
+    long = not names.isdisjoint(LONG_NAMES)
+    return Span(0, long) if long or not names.isdisjoint(ASIDE_NAMES | ASIDES) else None
 
 
 def containers(page: str) -> list[Container]:
@@ -65,8 +139,11 @@ def containers(page: str) -> list[Container]:
     ``size`` is the text a container holds outside links, each block counted
     for the innermost container and half as much for every one further out.
     """
+    blocks = Blocks()
     found: list[Container] = []
-    stack: list[tuple[str, Container | None, bool]] = []  # name, container, skipped
+    asides: list[Span] = []
+    owners: list[Container | None] = []  # the innermost container of each block
+    stack: list[tuple[str, Container | None, Span | None, bool]] = []  # name, container, aside, unread
     pieces: list[str] = []
     linked = 0
 
@@ -75,19 +152,24 @@ def containers(page: str) -> list[Container]:
         text = _SPACE.sub(" ", html.unescape("".join(pieces))).strip()
         pieces.clear()
         if text:
-            worth = max(len(text) - linked, 0)
-            for _, container, _ in reversed(stack):
-                if container:
-                    container.blocks.append(text)
-                    container.size += worth
-                    worth /= 2
+            blocks.texts.append(text)
+            blocks.lengths.append(len(text))
+            blocks.free.append(max(len(text) - linked, 0))
+            owners.append(next((entry[1] for entry in reversed(stack) if entry[1]), None))
         linked = 0
 
+    def close(depth: int) -> None:
+        for _, container, aside, _ in stack[depth:]:
+            for span in (container, aside):
+                if span:
+                    span.end = len(blocks.texts)
+        del stack[depth:]
+
     def text(piece: str) -> None:
         nonlocal linked
-        if piece and not (stack and stack[-1][2]):
+        if piece and not (stack and stack[-1][3]):
             pieces.append(piece)
-            if any(name == "a" for name, _, _ in stack[-3:]):
+            if any(entry[0] == "a" for entry in stack[-3:]):
                 linked += len(piece)
 
     at = 0
@@ -96,15 +178,15 @@ def containers(page: str) -> list[Container]:
         at = token.end()
         if not token[2]:
             continue
-        name, skipped = token[2].lower(), bool(stack and stack[-1][2])
+        name = token[2].lower()
         if token[1]:
-            names = [n for n, _, _ in stack]
+            names = [entry[0] for entry in stack]
             if name in BLOCKS:
                 end_block()
             if name in names:
                 depth = len(names) - 1 - names[::-1].index(name)
                 if name in BLOCKS or not any(n in BLOCKS for n in names[depth + 1 :]):
-                    del stack[depth:]
+                    close(depth)
             continue
         if name == "br":
             text(" ")
@@ -114,28 +196,39 @@ def containers(page: str) -> list[Container]:
             continue
         for open_name, closed_by in CLOSES.items():
             if name in closed_by:
-                own = [i for i, (n, _, _) in enumerate(stack) if n == open_name]
-                if own and not any(n in CONTAINERS or n in ("ul", "ol", "table", "dl") for n, _, _ in stack[own[-1] + 1 :]):
-                    del stack[own[-1] :]
-                    skipped = bool(stack and stack[-1][2])
-        marks = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAME.finditer(token[3])}
-        skipped = skipped or name in SKIPPED or (name not in ("html", "body") and any(SKIPPED_NAMES.search(v) for v in marks.values()))
-        container = None
-        if name in CONTAINERS and not skipped:
-            above = next((c.path for _, c, _ in reversed(stack) if c), "")
-            kind = ".".join([name, *sorted(re.sub(r"\d+", "", marks.get("class", "")).lower().split())])
-            found.append(container := Container(f"{above}/{kind}"))
+                own = [i for i, entry in enumerate(stack) if entry[0] == open_name]
+                if own and not any(entry[0] in CONTAINERS or entry[0] in ("ul", "ol", "table", "dl") for entry in stack[own[-1] + 1 :]):
+                    close(own[-1])
+        unread = name in UNREAD or bool(stack and stack[-1][3])
+        container = aside = None
+        if name in BLOCKS and not unread:
+            marks = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAME.finditer(token[3])}
+            if aside := _aside(name, marks, [entry[0] for entry in stack]):
+                aside.begin = len(blocks.texts)
+                asides.append(aside)
+            if name in CONTAINERS:
+                above = next((entry[1] for entry in reversed(stack) if entry[1]), None)
+                kind = ".".join([name, *sorted(re.sub(r"\d+", "", marks.get("class", "")).lower().split())])
+                found.append(container := Container(f"{above.path if above else ''}/{kind}", above, blocks))
         if name in _RAW:
             end = _RAW[name].search(page, at)
             at = end.end() if end else len(page)
             continue
-        stack.append((name, container, skipped))
+        stack.append((name, container, aside, unread))
     text(page[at:])
     end_block()
+    close(0)
     if not found:  # a fragment without any container
-        whole = Container("")
-        whole.blocks = [b for b in [_SPACE.sub(" ", html.unescape(_TOKEN.sub(" ", page))).strip()] if b and not stack]
-        found = [whole]
+        found = [Container("", None, blocks)]
+        found[0].begin, found[0].end = 0, len(blocks.texts)
+    if asides:
+        blocks.hide(asides)
+    for owner, free in zip(owners, blocks.free):
+        if owner:
+            owner.size += free
+    for container in reversed(found):
+        if container.parent:
+            container.parent.size += container.size / 2
     return found
 
 

@@ -118,3 +118,17 @@ def test_main_text_by_host(spark):
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string, path string")).collect()}
     assert got == {**{n: f"Title {n}\n\nFish & chips, cooked well and served hot every day\n\nSecond é" for n in range(5)}, 7: "", 8: "", 9: "plain < text"}
     assert main_text(containers("<p>unclosed <div>x</p></div></div><"), None) != ""
+
+
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        ('<body><div class="content no-sidebar"><p>All of it</p></div></body>', ["All of it"]),
+        ('<body><div class="a"><h2 id="search-algorithms">Search</h2><p id="related">By halves</p></div></body>', ["Search", "By halves"]),
+        ('<body><form class="search"><p>A long enough text</p></form><p>x</p></body>', ["A long enough text", "x"]),
+        ('<body><div class="widget">One half</div><div class="widget">The rest</div><nav><a>Menu</a></nav></body>', ["One half", "The rest"]),
+        ('<body><article><header><h1>Title</h1></header><p>Text</p></article><div class="comments">Longer than the text</div></body>', ["Title", "Text"]),
+    ],
+)
+def test_class_names_hide_no_main_text(page, want):
+    assert main_text(containers(page), None).split("\n\n") == want
