@@ -1,10 +1,11 @@
 """Main text of web pages, found by the consensus of each host's pages.
 
 Pages of one host share a layout.  Every page scores its containers by the
-text they hold outside links, and votes for its best one's path: tags with
-their classes, digits left out.  Spark adds up the votes per host, and each
-page's text is then taken from the containers on its host's winning path.  A
-page that has no such container uses its own best one.
+text they hold outside links, moves out from its best one while that adds more
+such text, and votes for the path: tags with their classes, digits left out.
+Spark adds up the votes per host, and each page's text is then taken from the
+containers on its host's winning path, moving out in the same way.  A page that
+has no such container uses its own best one.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ BLOCKS = frozenset(
 )
 #: Blocks that are text themselves: a class or an id such as ``search`` tells what they are about.
 TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote html body main".split())
+HEADINGS = frozenset("h1 h2 h3".split())
 #: Elements that can hold a page's main text.
 CONTAINERS = frozenset("article body div main section td".split())
 #: Start tags that end an open element of the same kind.
@@ -58,6 +60,7 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\
 _NAME = re.compile(r"""(?:^|\s)(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "template", "iframe")}
 _SPACE = re.compile(r"\s+")
+_ARTICLE = re.compile(r"/(?:article|main)[^/]*$")
 
 
 class Span:
@@ -107,13 +110,14 @@ class Blocks:
 
 
 class Container(Span):
-    """An element that may hold the main text."""
+    """An element that may hold the main text; ``inner`` has the total and free length of its next containers by path."""
 
-    __slots__ = ("path", "parent", "page", "size")
+    __slots__ = ("path", "parent", "page", "size", "titled", "length", "free", "inner")
 
     def __init__(self, path: str, parent: Container | None, page: Blocks):
         super().__init__(len(page.texts))
-        self.path, self.parent, self.page, self.size = path, parent, page, 0.0
+        self.path, self.parent, self.page, self.size, self.titled = path, parent, page, 0.0, False
+        self.length, self.free, self.inner = 0, 0, {}
 
     @property
     def blocks(self) -> list[str]:
@@ -215,6 +219,10 @@ def containers(page: str) -> list[Container]:
             at = end.end() if end else len(page)
             continue
         stack.append((name, container, aside, unread))
+        if name in HEADINGS:
+            for entry in stack:
+                if entry[1]:
+                    entry[1].titled = True
     text(page[at:])
     end_block()
     close(0)
@@ -226,24 +234,47 @@ def containers(page: str) -> list[Container]:
     for owner, free in zip(owners, blocks.free):
         if owner:
             owner.size += free
+    lengths, frees = [0, *accumulate(blocks.lengths)], [0, *accumulate(blocks.free)]
     for container in reversed(found):
-        if container.parent:
-            container.parent.size += container.size / 2
+        container.length, container.free = lengths[container.end] - lengths[container.begin], frees[container.end] - frees[container.begin]
+        if outer := container.parent:
+            outer.size += container.size / 2
+            length, free = outer.inner.get(container.path, (0, 0))
+            outer.inner[container.path] = length + container.length, free + container.free
     return found
 
 
+def widened(inner: Container) -> Container:
+    """The container around ``inner`` with the title, lead and other parts of its text.
+
+    Containers further out are taken as long as what they add is mostly text
+    outside links.  An ``article`` or ``main`` with a heading is complete.
+    """
+    best = inner
+    while (outer := inner.parent) and not (inner.titled and _ARTICLE.search(inner.path)):
+        length, free = outer.inner[inner.path]
+        if outer.length > length:
+            if 2 * (outer.free - free) <= outer.length - length:
+                break
+            best = outer
+        inner = outer
+    return best
+
+
 def best_path(found: list[Container]) -> tuple[str, float]:
-    """The path of the container with most text; ``article`` and ``main`` count double."""
-    worth = lambda c: c.size * (2 if re.search(r"/(?:article|main)[^/]*$", c.path) else 1)
+    """The path of the container with most text, widened; ``article`` and ``main`` count double."""
+    worth = lambda c: c.size * (2 if _ARTICLE.search(c.path) else 1)
     best = max(found, key=worth)
-    return best.path, float(worth(best))
+    return widened(best).path, float(worth(best))
 
 
 def main_text(found: list[Container], path: str | None) -> str:
-    """Blocks of the outermost containers on ``path``, else of the page's best path."""
+    """Blocks of the containers on ``path``, widened, else of those on the page's best path."""
     if not any(c.path == path and c.blocks for c in found):
         path = best_path(found)[0]
-    return "\n\n".join(block for c in found if c.path == path for block in c.blocks)
+    chosen = {id(c): c for c in (widened(c) for c in found if c.path == path and c.blocks)}
+    texts = found[0].page.texts
+    return "\n\n".join(texts[i] for i in _covered(sorted(chosen.values(), key=lambda c: c.begin)) if texts[i])
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

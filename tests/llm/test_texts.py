@@ -132,3 +132,12 @@ def test_main_text_by_host(spark):
 )
 def test_class_names_hide_no_main_text(page, want):
     assert main_text(containers(page), None).split("\n\n") == want
+
+
+@pytest.mark.parametrize("outer", ['<div class="page">', "<main>", '<div class="a"><div class="b">'])
+def test_title_and_lead_outside_the_longest_part(spark, outer):
+    page = lambda lead: f"<body><div class='links'><a>Some other page</a></div>{outer}<h1>Title</h1>{lead}<div class='text'><p>{'Long text. ' * 30}</p></div></div></main></div></body>"
+    pages = [(n, f"http://h.example/{n}", page("<div class='lead'>A lead</div>" if n == 0 else "")) for n in range(3)]
+    pages += [(n, f"http://h.example/{n}", page("").replace("<h1>Title</h1>", "")) for n in range(3, 9)]
+    got = {r.page_id: r.text.split("\n\n")[:-1] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {0: ["Title", "A lead"], 1: ["Title"], 2: ["Title"], **{n: [] for n in range(3, 9)}}
