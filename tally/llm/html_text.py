@@ -51,10 +51,10 @@ BLOCKS = frozenset(
 #: Blocks that are text themselves: a class or an id such as ``search`` tells what they are about.
 TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote html body main".split())
 HEADINGS = frozenset("h1 h2 h3".split())
-#: Elements that can hold a page's main text.
-CONTAINERS = frozenset("article body div main section td".split())
-#: Start tags that end an open element of the same kind.
-CLOSES = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+#: Elements that can hold a page's main text, besides its body.
+CONTAINERS = frozenset("article div main section td".split())
+#: Start tags that end an open element whose end tag may be left out.
+CLOSES = {"head": BLOCKS, "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 _NAME = re.compile(r"""(?:^|\s)(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -140,13 +140,16 @@ def _aside(name: str, marks: dict[str, str], inside: list[str]) -> Span | None:
 def containers(page: str) -> list[Container]:
     """A page's containers in page order, each with the blocks inside it.
 
+    The first is the body, whether or not the page has its tag, so that every
+    block lies in a container.
     ``size`` is the text a container holds outside links, each block counted
     for the innermost container and half as much for every one further out.
     """
     blocks = Blocks()
-    found: list[Container] = []
+    body = Container("/body", None, blocks)
+    found = [body]
     asides: list[Span] = []
-    owners: list[Container | None] = []  # the innermost container of each block
+    owners: list[Container] = []  # the innermost container of each block
     stack: list[tuple[str, Container | None, Span | None, bool]] = []  # name, container, aside, unread
     pieces: list[str] = []
     linked = 0
@@ -159,7 +162,7 @@ def containers(page: str) -> list[Container]:
             blocks.texts.append(text)
             blocks.lengths.append(len(text))
             blocks.free.append(max(len(text) - linked, 0))
-            owners.append(next((entry[1] for entry in reversed(stack) if entry[1]), None))
+            owners.append(next((entry[1] for entry in reversed(stack) if entry[1]), body))
         linked = 0
 
     def close(depth: int) -> None:
@@ -211,9 +214,9 @@ def containers(page: str) -> list[Container]:
                 aside.begin = len(blocks.texts)
                 asides.append(aside)
             if name in CONTAINERS:
-                above = next((entry[1] for entry in reversed(stack) if entry[1]), None)
+                above = next((entry[1] for entry in reversed(stack) if entry[1]), body)
                 kind = ".".join([name, *sorted(re.sub(r"\d+", "", marks.get("class", "")).lower().split())])
-                found.append(container := Container(f"{above.path if above else ''}/{kind}", above, blocks))
+                found.append(container := Container(f"{above.path}/{kind}", above, blocks))
         if name in _RAW:
             end = _RAW[name].search(page, at)
             at = end.end() if end else len(page)
@@ -226,14 +229,11 @@ def containers(page: str) -> list[Container]:
     text(page[at:])
     end_block()
     close(0)
-    if not found:  # a fragment without any container
-        found = [Container("", None, blocks)]
-        found[0].begin, found[0].end = 0, len(blocks.texts)
+    body.end = len(blocks.texts)
     if asides:
         blocks.hide(asides)
     for owner, free in zip(owners, blocks.free):
-        if owner:
-            owner.size += free
+        owner.size += free
     lengths, frees = [0, *accumulate(blocks.lengths)], [0, *accumulate(blocks.free)]
     for container in reversed(found):
         container.length, container.free = lengths[container.end] - lengths[container.begin], frees[container.end] - frees[container.begin]

@@ -141,3 +141,9 @@ def test_title_and_lead_outside_the_longest_part(spark, outer):
     pages += [(n, f"http://h.example/{n}", page("").replace("<h1>Title</h1>", "")) for n in range(3, 9)]
     got = {r.page_id: r.text.split("\n\n")[:-1] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {0: ["Title", "A lead"], 1: ["Title"], 2: ["Title"], **{n: [] for n in range(3, 9)}}
+
+
+@pytest.mark.parametrize("start", ["", "<!DOCTYPE html><title>T</title>", "<html><head><title>T</title>", "<html><head><title>T</title></head>"])
+def test_pages_without_a_body_tag(start):
+    found = containers(f"{start}<h1>Title</h1><p>First text<div>A box</div><p>Second text")
+    assert main_text(found, None).split("\n\n") == ["Title", "First text", "A box", "Second text"]
