@@ -27,8 +27,11 @@ WINDOW = 20  # characters
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 #: Character class, a pattern for whole candidates of it, and the bits per character from which a window counts as random.
 CLASSES = (
-    ("digits", r"[0-9+/_=-]+", None),
-    ("letters", r"[A-Za-z+/_=-]+", None),
+    ("digits", r"[0-9]+", 3.1),
+    ("numbers", r"[0-9+/_=-]+", 3.5),
+    # Capitals and small letters change places here as they seldom do in names made of words, short ones like "By" aside.
+    ("mixed letters", r"(?=.*(?:(?!By|To|In|Is|Of|On|Or|At|As|If|No|Id|It|Py|My|Do|Up)[A-Z][a-z][A-Z]|[a-z][A-Z]{2}[a-z]))[A-Za-z+/_=-]+", 3.6),
+    ("letters", r"[A-Za-z+/_=-]+", 4.0),
     ("hex", r"[0-9a-fA-F]+", 3.0),
     ("alphanumeric", r"[A-Za-z0-9]+", 3.6),
     ("base64", r"[A-Za-z0-9+/_=-]+", 3.7),
@@ -95,7 +98,7 @@ def _random(string: Column) -> Column:
     """Whether a candidate reaches the entropy limit of its character class and isn't allowed."""
     limit = F.lit(None).cast("double")
     for _, pattern, bits in reversed(CLASSES):
-        limit = F.when(string.rlike(f"^{pattern}$"), F.lit(bits).cast("double")).otherwise(limit)
+        limit = F.when(string.rlike(f"^{pattern}$"), F.lit(bits)).otherwise(limit)
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | string.rlike(pattern)

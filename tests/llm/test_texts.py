@@ -62,6 +62,15 @@ def test_secret_spans(spark):
     }
 
 
+def test_keys_of_letters_or_digits_only(spark):
+    # All keys here are made up for the test.
+    keys = ["qZvTbKxWmRjLpYdNsGhC", "hWqPzLrKvXbTnMdJcYgFsUaE", "83650719428365174920", "zqvtbkxwmrjlpydnsghc"]
+    ordinary = ["internationalisierungen", "getElementsByTagNameAndClass", "tests/unit/some_long_name", "00000000000000000001", "2024-01-10/2024-02-28", "20240110093000000000"]
+    docs = spark.createDataFrame(list(enumerate(keys + ordinary)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secret_scan.scan_secrets(docs).collect()}
+    assert found == {n: ["entropy"] if n < len(keys) else [] for n in range(len(keys + ordinary))}
+
+
 def test_sliding_entropy_equals_direct_entropy(spark):
     strings = ["abcabcabcabcabcabcabcabc", "zX9qL2mN8vB4kT7wR1pY5sD3", "aaaaaaaaaaaaaaaaaaaa", "aB3" * 9 + "qwertyuiop"]
     for string, got in spark.createDataFrame([(s,) for s in strings], "s string").select("s", secret_scan.highest_entropy(F.col("s"))).collect():
