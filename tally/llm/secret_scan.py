@@ -5,7 +5,8 @@ hexadecimal strings.  Beyond them, every long string of letters, digits and
 base64 signs is a candidate.  A window slides over it, and its Shannon entropy
 is kept up to date from the counts of the one character that leaves and the one
 that enters.  A candidate is reported when some window reaches the limit of
-its character class, unless an allow-list pattern matches it.
+its character class.  UUIDs are left out, and so are placeholders, but not a key
+beside a placeholder's word.
 
 Only DataFrame functions are used, so the scan stays inside the JVM.
 """
@@ -36,12 +37,10 @@ CLASSES = (
     ("alphanumeric", r"[A-Za-z0-9]+", 3.6),
     ("base64", r"[A-Za-z0-9+/_=-]+", 3.7),
 )
-#: Strings that look random but are no secrets: UUIDs, placeholders, runs of one character.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"(?i)example|placeholder|dummy|x{6,}",
-    r"(.)\1{9}",
-)
+#: UUIDs look random but are no secrets.
+ALLOWED = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+#: Words of placeholders.  They part a candidate, and what is left on either side is judged by itself.
+PLACEHOLDERS = r"(?i)example|placeholder|dummy"
 
 
 def _spans(text: Column, kind: str, pattern: str, order: int) -> Column:
@@ -95,14 +94,17 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def _random(string: Column) -> Column:
-    """Whether a candidate reaches the entropy limit of its character class and isn't allowed."""
+    """Whether a string reaches the entropy limit of its character class."""
     limit = F.lit(None).cast("double")
     for _, pattern, bits in reversed(CLASSES):
         limit = F.when(string.rlike(f"^{pattern}$"), F.lit(bits)).otherwise(limit)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | string.rlike(pattern)
-    return F.when(limit.isNull() | allowed, F.lit(False)).otherwise(highest_entropy(string) >= limit)
+    return highest_entropy(string) >= limit
+
+
+def _secret(candidate: Column) -> Column:
+    """Whether a candidate is random, also in part, and no UUID or placeholder."""
+    parts = F.split(candidate, PLACEHOLDERS)
+    return F.when(candidate.rlike(ALLOWED), F.lit(False)).otherwise(F.exists(parts, lambda p: F.when(F.length(p) >= WINDOW, _random(p)).otherwise(F.lit(False))))
 
 
 def _long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
@@ -127,7 +129,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("base", F.concat("assign", "access", "hex"))
     known = lambda s: F.exists("base", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))
     candidates = _spans(F.col("text"), "entropy", CANDIDATE, len(PATTERNS))
-    rows = rows.withColumn("found", F.filter(candidates, lambda s: ~known(s) & _random(s["match"])))
+    rows = rows.withColumn("found", F.filter(candidates, lambda s: ~known(s) & _secret(s["match"])))
     return rows.select("doc_id", F.sort_array(F.concat("base", "found")).alias("spans"))
 
 

@@ -71,6 +71,16 @@ def test_keys_of_letters_or_digits_only(spark):
     assert found == {n: ["entropy"] if n < len(keys) else [] for n in range(len(keys + ordinary))}
 
 
+def test_placeholder_words_and_runs_hide_no_key(spark):
+    # All keys here are made up for the test.
+    key = "zX9qL2mN8vB4kT7wR1pY5sD3"
+    keys = [f"com/example/{key}", f"{key}AAAAAAAAAAAA{key}", f"xxxxxx{key}", f"{key}_dummy"]
+    placeholders = ["your-example-key-1234567890", "xxxxxxxxxxxxxxxxxxxxxxxx1", "dummy_placeholder_A1b2C3d4", "A1AAAAAAAAAAAAAAAAAAAAAAAAAA"]
+    docs = spark.createDataFrame(list(enumerate(keys + placeholders)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.match) for s in r.spans] for r in secret_scan.scan_secrets(docs).collect()}
+    assert found == {n: [(0, text)] if n < len(keys) else [] for n, text in enumerate(keys + placeholders)}
+
+
 def test_sliding_entropy_equals_direct_entropy(spark):
     strings = ["abcabcabcabcabcabcabcabc", "zX9qL2mN8vB4kT7wR1pY5sD3", "aaaaaaaaaaaaaaaaaaaa", "aB3" * 9 + "qwertyuiop"]
     for string, got in spark.createDataFrame([(s,) for s in strings], "s string").select("s", secret_scan.highest_entropy(F.col("s"))).collect():
