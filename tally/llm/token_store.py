@@ -114,10 +114,15 @@ def words_of(text: str) -> list[bytes]:
     The tokenizer drops white space and never joins words across it, so a
     text's ids are those of its words.  It also lower-cases, so capitals A-Z
     share a key with small letters, except where a combining mark, which
-    starts at U+0300, could follow one.
+    starts at U+0300, could follow one, and in words with ``<|``: special
+    tokens such as ``<|endoftext|>`` are found before lower-casing.
     """
     data = text.encode()
-    return (data.lower() if text.isascii() or max(text) < "\u0300" else data).split()
+    if not (text.isascii() or max(text) < "\u0300"):
+        return data.split()
+    if b"<|" in data:
+        return [word if b"<|" in word else word.lower() for word in data.split()]
+    return data.lower().split()
 
 
 def _encode(vocabulary: str, end_id: int, chunk_ids: int, bits: bool):

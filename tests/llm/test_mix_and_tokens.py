@@ -56,7 +56,7 @@ def test_planes_round_trip(ids, bits, times):
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_hold_what_the_tokenizer_gives(spark, scratch, prose, bits):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [None, "", "It's ONE day, isn't it?", "H̱ ẖ É é\x1cx", "a<|endoftext|>b", "İI ΣΑΣ 12345", *(" ".join(prose(n, 300)) for n in range(30))]
+    texts = [None, "", "It's ONE day, isn't it?", "H̱ ẖ É é\x1cx", "a<|endoftext|>b", "A <|ENDOFTEXT|> b<|EndOfText|>C", "İI ΣΑΣ 12345", *(" ".join(prose(n, 300)) for n in range(30))]
     docs = spark.createDataFrame([(7 * n - 9, t, n) for n, t in enumerate(texts)], "doc_id long, text string, ids int").repartition(5)
     write_token_files(docs, f"{scratch}/ids", vocabulary, chunk_ids=1000, bits=bits)
     tokenizer, start, want = Tokenizer.from_file(vocabulary), 0, []
