@@ -35,8 +35,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold ten words in a row of a benchmark item."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, root, "benchmark"))
-    return _without(docs, found.where("contaminated"), "contaminated")
+    # Equal texts hold equal passages, so a document without an id is known by its text.
+    key = F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.concat(F.lit("text "), F.sha2("text", 256)))
+    keyed = docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", key)
+    found = decontamination.find_benchmark_passages(keyed, read_table(spark, root, "benchmark"))
+    return _without(keyed, found.where("contaminated"), "contaminated").withColumn("doc_id", F.col("own_id")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_benchmark_passages
 from tally.llm.mixing import add_targets, mix
 from tally.llm.token_store import from_planes, read_token_files, to_planes, write_token_files
 
@@ -67,3 +68,13 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch, prose, bits):
     assert sorted(tuple(r) for r in read_token_files(spark, f"{scratch}/ids").collect()) == want
     write_token_files(docs.limit(0), f"{scratch}/none", vocabulary)
     assert read_token_files(spark, f"{scratch}/none").collect() == []
+
+
+def test_benchmark_passages_leave_without_an_id(spark, scratch, prose):
+    item = " ".join(prose("item", 12))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/tables/benchmark.parquet")
+    rows = [(None, f"so {item}"), (None, "clean"), (None, None), (1, f"{item} then"), (2, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_benchmark_passages(spark, docs, f"{scratch}/tables")
+    assert kept.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], rows[4]], key=str)
