@@ -10,6 +10,9 @@
     mixing            sources mixed to target shares
     token_store       token ids in compressed bit planes
     near_dedup        groups of documents that share most of their word runs
+    license_scan      licence notices and what licence expressions allow
+    lexical_search    the best documents for a query's words
+    spelling_variants rare words one edit away from frequent ones
 
 Each module has an operator with a general interface and a job that reads the
 tables of a folder.  ``words``, ``components`` and ``staging`` hold what they
