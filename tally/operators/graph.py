@@ -18,7 +18,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-13,
     max_iter: int = 400,
-    check_every: int = 10,
+    check_every: int = 8,
 ) -> DataFrame:
     """Scores summing to 1 -> node, score.
 
@@ -29,6 +29,11 @@ def pagerank(
     y = (1 - d) / N + d * P^T y with the rows of such nodes left empty
     (Langville and Meyer), so an iteration needs no global sum: it is one
     join of the edges with the current values and one aggregate per target.
+
+    The slowest part of such an iteration is the total of each group of nodes
+    that only link to one another.  Starting from equal scores gives those
+    groups their final totals at once, and whenever convergence is measured,
+    all values are scaled so that their sum solves the equation too.
     Iterates until one step changes y by less than ``tol`` in L1 norm, then
     normalises once.  Raises an error when ``max_iter`` steps don't suffice.
     """
@@ -38,31 +43,25 @@ def pagerank(
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    links = links.checkpoint()
-    y = nodes.select("node", F.lit((1.0 - damping) / n).alias("score"))
-    for i in range(1, max_iter + 1):
-        y = _step(links, nodes, y, n, damping)
-        if i % check_every == 0 or i == max_iter:
-            y = y.checkpoint()
-            nxt = _step(links, nodes, y, n, damping).withColumnRenamed("score", "s2")
-            delta = nxt.join(y, "node").select(F.sum(F.abs(F.col("s2") - F.col("score")))).first()[0]
-            if delta < tol:
-                break
-    else:
-        raise ArithmeticError(f"scores still change after {max_iter} steps")
-    total = y.select(F.sum("score")).first()[0]
-    return y.select("node", (F.col("score") / F.lit(total)).alias("score"))
+    links = weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    base = nodes.select("node", F.lit((1.0 - damping) / n).alias("score"))
 
+    def step(y: DataFrame) -> DataFrame:
+        """The teleport share of each node plus the damped link shares of ``y``."""
+        shares = links.join(y, F.col("src") == F.col("node")).select(F.col("dst").alias("node"), (F.lit(damping) * F.col("p") * F.col("score")).alias("score"))
+        return base.unionByName(shares).groupBy("node").agg(F.sum("score").alias("score"))
 
-def _step(links: DataFrame, nodes: DataFrame, y: DataFrame, n: int, damping: float) -> DataFrame:
-    """One iteration: the teleport share plus the damped link shares of ``y``."""
-    contrib = (
-        links.join(y.select(F.col("node").alias("src"), "score"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.sum(F.col("p") * F.col("score")).alias("c"))
-    )
-    return nodes.join(contrib, "node", "left").select(
-        "node",
-        (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("score"),
-    )
+    y = nodes.select("node", F.lit(1.0 / n).alias("score"))
+    for _ in range(-(-max_iter // check_every)):
+        for _ in range(check_every - 1):
+            y = step(y)
+        y = y.checkpoint()
+        last = step(y).withColumnRenamed("score", "next")
+        both = y.join(last, "node").checkpoint()
+        total, following, change = both.agg(F.sum("score"), F.sum("next"), F.sum(F.abs(F.col("next") - F.col("score")))).first()
+        if change < tol:
+            return both.select("node", (F.col("next") / F.lit(following)).alias("score"))
+        # With y scaled by c, the sum of the next value is 1 - d + c * (following - (1 - d)); it should be c * total.
+        scale = (1.0 - damping) / (total - following + 1.0 - damping)
+        y = both.select("node", (F.lit(1.0 - damping) / n + F.lit(scale) * (F.col("next") - F.lit((1.0 - damping) / n))).alias("score"))
+    raise ArithmeticError(f"scores still change after {max_iter} steps")
