@@ -52,21 +52,24 @@ def innings_sums(balls: DataFrame) -> DataFrame:
 def _store_new_balls(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Store the rows of a batch that no earlier batch had, and return them.
 
-    Rows lie in folders by batch and arrival day.  Resends carry the same
-    arrival time, so only the batch's own days are searched, however late it is.
+    Resends carry the same arrival time, so only rows of the batch's own span
+    of time are searched, however late it is: Parquet's statistics rule out the
+    files of batches that lie outside it.
     """
     spark, columns = batch.sparkSession, batch.columns
-    day = F.coalesce(F.to_date("ingest_ts").cast("string"), F.lit("none"))
-    fresh = batch.distinct().withColumn("_day", day)
-    earlier = [b for b in stored_batches(spark, path) if b < batch_id]
-    if earlier:
-        days = [r[0] for r in batch.select(day).distinct().collect()]  # one value per day
-        stored = spark.read.schema(StructType([*batch.schema.fields]).add("_day", "string").add(BATCH_COLUMN, "long"))
-        seen = stored.option("basePath", path).parquet(*[f"{path}/{BATCH_COLUMN}={b}" for b in earlier])
-        seen = seen.where(F.col("_day").isin(days)).select(*[F.col(c).alias(f"_{c}") for c in columns])
+    fresh = batch.distinct()
+    if any(b < batch_id for b in stored_batches(spark, path)):
+        # As text, because Python's times would take on the session's time zone.
+        span = [limit("ingest_ts").cast("string") for limit in (F.min, F.max)]
+        first, last = (F.lit(t).cast(batch.schema["ingest_ts"].dataType) for t in batch.agg(*span).first())
+        stored = StructType([*batch.schema.fields]).add(BATCH_COLUMN, "long")
+        seen = spark.read.schema(stored).parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
+        at = F.col("ingest_ts")
+        seen = seen.where(at.isNull() | at.between(first, last))
+        seen = seen.select(*[F.col(c).alias(f"_{c}") for c in columns])
         fresh = fresh.join(seen, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]), "left_anti")
     target = f"{path}/{BATCH_COLUMN}={batch_id}"
-    fresh.write.mode("overwrite").partitionBy("_day").parquet(target)
+    fresh.write.mode("overwrite").parquet(target)
     return spark.read.schema(batch.schema).parquet(target)
 
 
@@ -77,7 +80,7 @@ def live_innings_totals(
 
     Rows equal in every column count once, whichever batches they come in:
     each batch's new rows are kept in ``out``/balls, and later batches are
-    compared with those of the same arrival days.  ``out``/totals holds the
+    compared with those of the same arrival times.  ``out``/totals holds the
     current totals after every batch.  ``checkpoint`` holds the stream's
     progress, so a restarted run neither loses nor double counts rows.
     """
