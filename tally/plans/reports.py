@@ -98,14 +98,15 @@ def toss_and_economy_report(
 def read_titles_csv(spark: SparkSession, path: str, staging: str) -> Loaded:
     """The title catalogue CSV, values kept exactly; unparsable rows set aside.
 
-    ``staging`` is a new folder that receives the parsed file once.
+    ``staging`` is a new folder that receives the parsed file once.  Titles and
+    descriptions may hold line breaks.
     """
-    return read_delimited_checked(spark, path, schema_of("titles"), staging)
+    return read_delimited_checked(spark, path, schema_of("titles"), staging, multi_line=True)
 
 
 def catalogue_genre_report(spark: SparkSession, titles_path: str) -> DataFrame:
     """Genre counts of Indian movies after 2016 from the catalogue CSV file."""
-    titles = read_delimited(spark, titles_path, schema=schema_of("titles")).drop("description")
+    titles = read_delimited(spark, titles_path, schema=schema_of("titles"), multi_line=True).drop("description")
     return catalogue.genre_counts(titles)
 
 

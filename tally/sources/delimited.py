@@ -36,14 +36,15 @@ def read_delimited(
     schema: StructType | str | None = None,
     sep: str = ",",
     header: bool = True,
+    multi_line: bool = False,
     **options: str,
 ) -> DataFrame:
     """Read delimited files with a header row.
 
     Without ``schema`` the column names come from the header and types are
     inferred.  Quoting follows RFC 4180 (a doubled quote inside a quoted
-    field), and a quoted field may hold line breaks.  That takes one task per
-    file; pass ``multiLine=False`` to split large files whose fields hold none.
+    field).  Many tasks share a large file, cut at line breaks.  Fields that
+    hold line breaks themselves need ``multi_line``, which takes one task per file.
     An empty unquoted field reads as NULL and a quoted empty field as ''.
     """
     reader = spark.read.option("header", header).option("sep", sep).option("escape", '"')
@@ -54,7 +55,7 @@ def read_delimited(
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     reader = reader.option("timestampFormat", TIMESTAMP_FORMAT)
     reader = reader.option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
-    reader = reader.option("multiLine", True)
+    reader = reader.option("multiLine", multi_line)
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is None:
@@ -70,6 +71,7 @@ def read_delimited_checked(
     schema: StructType | str,
     staging: str,
     sep: str = ",",
+    multi_line: bool = False,
     **options: str,
 ) -> Loaded:
     """Read with ``schema`` and split off the rows that do not fit it.
@@ -88,6 +90,7 @@ def read_delimited_checked(
         path,
         schema=with_raw,
         sep=sep,
+        multi_line=multi_line,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=_CORRUPT,
         **options,

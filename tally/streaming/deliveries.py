@@ -193,49 +193,44 @@ def ingest_delivery_feed(
     schema, never inferred.  A line whose field count is wrong or whose
     field does not parse as its type goes to ``quarantine`` with its file
     name and raw text instead, and so do all lines of a file whose header
-    isn't the declared columns in their order.  The file stream's log in ``checkpoint``
+    isn't the declared columns in their order.  Fields hold no line breaks, so
+    many tasks can share a large file.  The file stream's log in ``checkpoint``
     records which files were loaded, so rerunning after a stop loads each
     file exactly once; each micro-batch's output replaces only its own
     folder, so a replayed batch is not duplicated.
     """
     corrupt = "_corrupt_record"
-    schema = StructType.fromJson(schema_of("deliveries").jsonValue())
-    schema = schema.add(corrupt, "string")
-    reader = (
-        spark.readStream.schema(schema)
-        .option("header", False)  # header lines are checked below
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", corrupt)
-    )
+    fields = [f.name for f in schema_of("deliveries").fields]
+    schema = StructType.fromJson(schema_of("deliveries").jsonValue()).add(corrupt, "string")
+    options = {
+        "escape": '"',
+        "nullValue": NULL_MARKER,
+        "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampFormat": TIMESTAMP_FORMAT,
+        "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": corrupt,
+    }
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    feed = reader.csv(source).select(*schema.fieldNames(), F.col("_metadata.file_path").alias("_file"))
-    fields = [f.name for f in schema_of("deliveries").fields]
+    lines = reader.text(source).select(F.col("value").alias("raw"), F.col("_metadata.file_path").alias("file")).where("raw <> ''")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # All outputs come from one parse of the batch's files.  A header never
-        # parses as a row, because its first field isn't a number.
-        batch.persist()
-        header = F.coalesce(F.col(corrupt) == ",".join(fields), F.lit(False))
-        right = batch.where(header).select(F.col("_file").alias("_right")).distinct()
-        lines = batch.where(~header).join(right, F.col("_file") == F.col("_right"), "left")
-        good = F.col("_right").isNotNull() & F.col(corrupt).isNull()
-        lines.where(good).select(*fields).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        raw = F.coalesce(corrupt, F.to_csv(F.struct(*fields)))
-        lines.where(~good).select(F.col("_file").alias("file"), raw.alias("raw"), *fields).write.mode("overwrite").parquet(
-            f"{quarantine}/batch_id={batch_id}"
-        )
+        # Both outputs come from one read of the batch's files.
+        batch = batch.persist()
+        header = F.col("raw") == ",".join(fields)
+        right = batch.where(header).select(F.col("file").alias("_right")).distinct()
+        row = F.from_csv("raw", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema), options)
+        parsed = batch.where(~header).join(right, F.col("file") == F.col("_right"), "left").withColumn("row", row)
+        good = F.col("_right").isNotNull() & F.col(f"row.{corrupt}").isNull()
+        parsed.where(good).select(*[f"row.{f}" for f in fields]).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        parsed.where(~good).select("file", "raw").write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         batch.unpersist()
 
-    run_available(feed.writeStream.foreachBatch(load), checkpoint)
+    run_available(lines.writeStream.foreachBatch(load), checkpoint)
     return FeedLoad(table=table, quarantine=quarantine)
 
 

@@ -50,12 +50,26 @@ def test_text_round_trip_keeps_empty_and_tabbed_lines(spark, scratch):
     assert sorted(r[0] for r in rows(read_lines(spark, f"{scratch}/txt"))) == sorted(lines)
 
 
+def test_many_tasks_share_a_large_file(spark, scratch):
+    df = spark.range(3000).selectExpr("id", "concat('x, ', id) AS a")
+    write_delimited(df, f"{scratch}/large", single_file=True)
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4096")
+    try:
+        back = read_delimited(spark, f"{scratch}/large", schema=df.schema)
+        assert back.rdd.getNumPartitions() > 5 and same_rows(rows(back), rows(df))
+        assert read_delimited(spark, f"{scratch}/large", schema=df.schema, multi_line=True).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_line_breaks_in_values_and_carriage_returns_are_kept(spark, scratch):
     df = spark.createDataFrame([(1, "two\nlines", "z"), (2, "a\rb", None)], "id int, a string, b string")
     write_delimited(df, f"{scratch}/csv")
-    assert same_rows(rows(read_delimited(spark, f"{scratch}/csv", schema=df.schema)), rows(df))
-    assert same_rows(rows(read_delimited(spark, f"{scratch}/csv")), rows(df))  # types inferred
-    loaded = read_delimited_checked(spark, f"{scratch}/csv", df.schema, f"{scratch}/parsed")
+    assert same_rows(rows(read_delimited(spark, f"{scratch}/csv", schema=df.schema, multi_line=True)), rows(df))
+    assert same_rows(rows(read_delimited(spark, f"{scratch}/csv", multi_line=True)), rows(df))  # types inferred
+    loaded = read_delimited_checked(spark, f"{scratch}/csv", df.schema, f"{scratch}/parsed", multi_line=True)
     assert same_rows(rows(loaded.rows), rows(df)) and rows(loaded.rejected) == []
     write_lines(spark.createDataFrame([("a\rb",), ("c",)], "line string"), f"{scratch}/lines")
     assert sorted(r[0] for r in rows(read_lines(spark, f"{scratch}/lines"))) == ["a\rb", "c"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,7 @@ def test_reordered_header_is_quarantined(spark, scratch):
     load = feed.ingest_delivery_feed(spark, f"{scratch}/src/*", f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck")
     assert same_rows(rows(load.rows(spark)), rows(good))
     raw = [r[0] for r in rows(load.rejected(spark).select("raw"))]
+    assert set(raw) == {line for line in open(glob.glob(f"{scratch}/src/b/*.csv")[0]).read().split("\n") if line}  # the file's own text
     assert sum(r.startswith("2,1,") for r in raw) == 1
     assert all(r.startswith(("2,1,", "match_id,")) for r in raw)
 
