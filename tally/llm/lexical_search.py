@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from tally.llm.words import ALPHANUMERIC, find_words, hash_spans, text_slices
 from tally.sources import read_table
 
 TOP = 10
-SEGMENT_POSTINGS = 1 << 20  # of a segment, which may exceed it by one document
+SEGMENT_POSTINGS = 1 << 20  # of a segment, about; a longer document has one to itself
 QUERY_BLOCK = 256  # queries that a task answers together
 
 # A document's score is the sum of weight * (SCALE * tf div (1000 * tf + 8 * normaliser)) over the query's terms.
@@ -100,19 +99,17 @@ def _segment(rows: list[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number, held, postings = TaskContext.get().partitionId() << 32, [], 0
+    """Build the segments of rows sorted by segment."""
+    number, held = None, []
     for batch in batches:
-        sizes = np.cumsum(batch.column("terms").value_lengths().to_numpy())
-        row = 0
-        while row < len(sizes):
-            done = sizes[row - 1] if row else 0
-            stop = min(int(np.searchsorted(sizes, done + SEGMENT_POSTINGS - postings)) + 1, len(sizes))
-            held.append(batch.slice(row, stop - row))
-            postings += int(sizes[stop - 1] - done)
-            row = stop
-            if postings >= SEGMENT_POSTINGS:
+        segments = batch.column("segment").to_numpy()
+        cuts = np.r_[0, np.flatnonzero(segments[1:] != segments[:-1]) + 1, len(segments)] if len(segments) else []
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            if held and segments[start] != number:
                 yield from _segment(held, number)
-                number, held, postings = number + 1, [], 0
+                held = []
+            number = int(segments[start])
+            held.append(batch.slice(start, stop - start))
     if held:
         yield from _segment(held, number)
 
@@ -130,14 +127,21 @@ def build_index(docs: DataFrame) -> Index:
     """Index all ``docs`` (doc_id, text) that have a term; other columns are ignored.
 
     Two steps write tables: the terms of each document, which give the means
-    that normalisers need, and the segments.  Documents are dealt out by
-    normaliser and doc_id, so a stratum of any size spreads over many tasks.
+    that normalisers need, and the segments.  A stratum with more postings than
+    a segment holds is split by a hash of its documents, small ones share one.
     """
     rows = staged(document_terms(docs, "doc_id"), "document-terms")
     documents, terms = rows.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    normaliser = F.expr(NORMALISER.format(documents=f"{documents}L", terms=f"{max(terms, 1)}L"))
-    columns = rows.select(normaliser.alias("normaliser"), F.col("doc_id").alias("doc_ids"), "terms", "counts")
-    ordered = columns.repartitionByRange("normaliser", "doc_ids").sortWithinPartitions("normaliser", "doc_ids")
+    normaliser = F.expr(NORMALISER.format(documents=f"{documents}L", terms=f"{max(terms, 1)}L")).alias("normaliser")
+    columns = rows.select(normaliser, F.col("doc_id").alias("doc_ids"), "terms", "counts")
+
+    strata = rows.select(normaliser, F.size("terms").alias("postings")).groupBy("normaliser").agg(F.sum("postings").alias("postings"))
+    earlier = Window.orderBy("normaliser").rowsBetween(Window.unboundedPreceding, -1)  # one row per stratum
+    strata = staged(strata.withColumn("before", F.coalesce(F.sum("postings").over(earlier), F.lit(0))), "strata")
+    share = F.shiftrightunsigned(F.xxhash64("doc_ids", "terms"), 11) / F.lit(float(1 << 53))  # in [0, 1)
+    segment = F.floor((F.col("before") + share * F.col("postings")) / SEGMENT_POSTINGS)
+    dealt = columns.join(strata, "normaliser").select(segment.alias("segment"), *columns.columns)
+    ordered = dealt.repartition("segment").sortWithinPartitions("segment")
     return Index(staged(ordered.mapInArrow(_segments, SEGMENT_FIELDS), "segments"), documents, terms)
 
 
