@@ -220,7 +220,8 @@ def near_words(words: DataFrame) -> DataFrame:
     its lists apart.  A list's members differ within a quarter of their
     length only, so its size is limited by the alphabet, not by the input.
     """
-    filed = words.select("word", "n", F.explode(_lists(F.col("word"))).alias("filed")).select("filed.*", "word", "n")
+    # A word's lists are many times its size, so few tasks would read too many words each.
+    filed = words.repartition("word").select("word", "n", F.explode(_lists(F.col("word"))).alias("filed")).select("filed.*", "word", "n")
     dealt = filed.repartition("list").sortWithinPartitions("list", "middle")
     return dealt.mapInArrow(_search, "word string, near string, near_n bigint")
 
