@@ -20,6 +20,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _FOLD = np.arange(1, 257, dtype=np.uint64)
 _FOLD[65:91] = _FOLD[97:123]  # A-Z count as a-z
+_EXACT = np.arange(1, 257, dtype=np.uint64)
 
 #: Bytes of words that end at ASCII white space.
 NOT_SPACE = np.ones(256, dtype=bool)
@@ -41,10 +42,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows -> first row, bytes, row offsets.
 
-    A null text is an empty one.  A run holds about ``SLICE_BYTES`` bytes, or
+    A null text is an empty one.  A run holds about ``slice_bytes`` bytes, or
     one row when that row alone is longer.
     """
     if len(column) == 0:
@@ -55,7 +56,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(chars, dtype=np.uint8) if chars is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        stop = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
         yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
@@ -94,12 +95,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, SLICE_BYTES + 4096), _powers(_BASE_INVERSE, SLICE_BYTES + 4096)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
-    """64-bit hashes of ``data[start:end]`` with A-Z folded, one array per array of ends.
+def hash_spans(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray, fold: bool = True) -> list[np.ndarray]:
+    """64-bit hashes of ``data[start:end]``, one array per array of ends; ``fold`` counts A-Z as a-z.
 
     Equal strings have equal hashes wherever they lie.  Starts must ascend.
     """
-    found = [np.empty(len(starts), np.uint64) for _ in ends]
+    found, values = [np.empty(len(starts), np.uint64) for _ in ends], _FOLD if fold else _EXACT
     last = np.maximum.reduce(ends) if len(starts) else starts
     i = 0
     while i < len(starts):
@@ -109,7 +110,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[
         lo, hi = int(starts[i]), int(last[i:j].max())
         up, down = (_UP, _DOWN) if hi - lo < len(_UP) else (_powers(_BASE, hi - lo + 1), _powers(_BASE_INVERSE, hi - lo + 1))
         total = np.zeros(hi - lo + 1, np.uint64)
-        np.cumsum(_FOLD[data[lo:hi]] * up[: hi - lo], out=total[1:])
+        np.cumsum(values[data[lo:hi]] * up[: hi - lo], out=total[1:])
         first = starts[i:j] - lo
         for out, end in zip(found, ends):
             out[i:j] = (total[end[i:j] - lo] - total[first]) * down[first]
