@@ -13,7 +13,7 @@ recognised from the text itself, by the same hashed words.
 
 from __future__ import annotations
 
-import os
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -202,16 +202,21 @@ def _calibrate(model: Model, rows: list[np.ndarray], toxic: np.ndarray, language
         model.shifts[k] = best_threshold(logits[own], toxic[own]) if toxic[own].sum() >= 20 else overall
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """At most ``rows`` documents of each label, chosen by a hash of the id -> texts, labels, languages."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """At most ``rows`` documents of each label, chosen by a hash of the id -> at, doc_id, text, toxic, lang."""
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("at", F.xxhash64("doc_id"))
     parts = [known.where(F.col("toxic") == y).orderBy("at", "doc_id").limit(rows) for y in (0, 1)]
     chosen = staged(parts[0].unionByName(parts[1]), "toxicity-sample")  # at most 2 * rows ids, so it is broadcast
-    found = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
-    found = found.toArrow().sort_by([("at", "ascending"), ("doc_id", "ascending")])
-    texts = pa.concat_arrays([pa.array([], pa.large_string()), *found.column("text").cast(pa.large_string()).chunks])
-    return texts, found.column("toxic").to_numpy().astype(np.int64), np.array([x or "" for x in found.column("lang").to_pylist()], dtype=object)
+    return docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("at", "doc_id", "text", "toxic", "lang")
+
+
+def _fit_sample(sample: pa.Table) -> pa.Table:
+    sample = sample.sort_by([("at", "ascending"), ("doc_id", "ascending")])
+    texts = pa.concat_arrays([pa.array([], pa.large_string()), *sample.column("text").cast(pa.large_string()).chunks])
+    languages = np.array([x or "" for x in sample.column("lang").to_pylist()], dtype=object)
+    model = fit(texts, sample.column("toxic").to_numpy().astype(np.int64), languages)
+    return pa.table({"model": [pickle.dumps(model)]})
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
@@ -238,12 +243,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
-    """Fit a model on a bounded sample of the labelled documents that aren't held out."""
-    os.environ.setdefault("OMP_NUM_THREADS", "1")
+    """Fit a model on a bounded sample of the labelled documents that aren't held out.
+
+    One task receives the sample and fits the model; only the weights come back.
+    """
     known = F.coalesce(~held_out(F.col("doc_id")), F.lit(False))
-    model = fit(*labelled_sample(docs.where(known), labels, rows))
-    pa.default_memory_pool().release_unused()  # of the sample's texts
-    return model
+    sample = labelled_sample(docs.where(known), labels, rows)
+    found = sample.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(_fit_sample, "model binary").first()
+    if found is None:  # no labelled document
+        return fit(pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, object))
+    return pickle.loads(found.model)
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
