@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tally.llm.staging import staged
 
+PARTS = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node that has a link with the smallest node it can reach.
@@ -17,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014)
     until every node points straight at its component's smallest node.  Each
-    step is an aggregate and a join on the node, so a node with many links is
-    combined before the shuffle and its join may be split.
+    step is an aggregate and a join on the node.  The links of one node are
+    dealt to ``PARTS`` tasks, each with a copy of its one minimum.
     """
     a, b = F.greatest("a", "b"), F.least("a", "b")
     stars = links.where("a <> b").select(a.alias("a"), b.alias("b")).distinct()
@@ -35,15 +37,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
+def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Join each link with the minimum of its node ``a``."""
+    copies = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)).cast("int")).join(copies, ["a", "part"])
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the least of node and neighbours."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return _with_least(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = _with_least(links, least).where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()

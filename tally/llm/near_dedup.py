@@ -8,11 +8,12 @@ directly or through others, form a component.
    exponentially distributed hashes, kept as truncated logarithms.  Bands of
    registers are hashed to keys.
 2. Documents with equal sets count as one from here on.
-3. Documents that share a band key fall into one candidate cluster.
-4. Within a cluster, a joint likelihood estimate from two documents'
-   registers and set sizes discards pairs that can't be similar enough;
-   the others are confirmed on the full sets.  A pair whose documents are
-   already connected needs no comparison.
+3. Documents that share a band key are compared by their registers: a joint
+   likelihood estimate from these and the set sizes discards pairs that can't be
+   similar enough, such as documents that share a common passage only.
+   What the other pairs connect is one candidate cluster.
+4. Pairs within a cluster are confirmed on the full sets.  A pair whose
+   documents are already connected needs no comparison.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ BANDS, BAND_SIZE = 32, 4
 REGISTERS = BANDS * BAND_SIZE
 BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 1
 
+# Rows with the same band key that one task compares by registers.  More have
+# mostly copies of one text among them, and all go to one candidate cluster.
+BUCKET_ROWS = 1 << 14
+
 # Rows of one verification group.  Larger clusters are dealt out to several.
 GROUP_ROWS = 250
 PIVOTS = 24
@@ -84,7 +89,7 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
 
 
 _SKETCHES = pa.schema(
-    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))]
+    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())), ("registers", pa.binary())]
 )
 
 
@@ -93,9 +98,10 @@ def _sketch(width: int):
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
                 sets = word_runs(data, offsets, width)
-                keys = [band_keys(registers(s)).tolist() if len(s) else [] for s in sets]
+                found = [registers(s) if len(s) else None for s in sets]
+                keys = [[] if r is None else band_keys(r).tolist() for r in found]
                 sums = np.array([[s.sum(), mix(s ^ np.uint64(1)).sum()] for s in sets], dtype=np.uint64).view(np.int64)
-                columns = [batch.column("doc_id").slice(row, len(sets)), [len(s) for s in sets], sums[:, 0], sums[:, 1], keys]
+                columns = [batch.column("doc_id").slice(row, len(sets)), [len(s) for s in sets], sums[:, 0], sums[:, 1], keys, [r if r is None else r.tobytes() for r in found]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) if not isinstance(c, pa.Array) else c for c, f in zip(columns, _SKETCHES)], schema=_SKETCHES)
 
     return run
@@ -125,6 +131,72 @@ def _plausible(mine: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarra
     return fit[:, linked].max(axis=1) > fit.max(axis=1) - DISCARD
 
 
+def alike(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Links from every document that is connected with others by plausible pairs to the smallest of them."""
+    links, rest = [], np.arange(len(ids))
+    while len(rest) > 1:
+        group, rest = [int(rest[0])], rest[1:]
+        for i in group:  # grows while it is read
+            if len(rest) == 0:
+                break
+            # A pair of the similarity sought has half of its registers in common but for one in a billion.
+            near = ((sketches[rest] == sketches[i]).sum(axis=1) >= min(similarity, 75) * REGISTERS // 150) & (
+                np.minimum(sizes[rest], sizes[i]) * 100 >= similarity * np.maximum(sizes[rest], sizes[i])
+            )
+            at = np.flatnonzero(near)
+            if len(at):
+                near[at] = _plausible(sketches[i], sizes[i], sketches[rest[at]], sizes[rest[at]], similarity / 100)
+            group += rest[near].tolist()
+            rest = rest[~near]
+        least = int(ids[group].min())
+        links += [(int(ids[i]), least) for i in group if ids[i] != least]
+    return links
+
+
+def _screen(similarity: int):
+    """Links of rows sorted by band."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def links() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
+            sketches = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            found = alike(ids, sizes, sketches, similarity)
+            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], schema=_LINKS)
+
+        for batch in batches:
+            bands = batch.column("band").to_numpy()
+            cuts = np.r_[0, np.flatnonzero(bands[1:] != bands[:-1]) + 1, len(bands)] if len(bands) else []
+            for start, stop in zip(cuts[:-1], cuts[1:]):
+                if held and held[0].column("band")[0].as_py() != bands[start]:
+                    yield links()
+                    held = []
+                held.append(batch.slice(start, stop - start))
+        if held:
+            yield links()
+
+    return run
+
+
+def candidate_links(classes: DataFrame, similarity: int) -> DataFrame:
+    """Links a, b that join all documents which may be connected by similar pairs.
+
+    ``classes`` has doc_id, n_shingles, bands and registers.
+    """
+    keys = classes.select("doc_id", F.explode("bands").alias("band"))
+    buckets = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("b"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    buckets = staged(buckets.where("n > 1"), "buckets")
+    # Similar documents share many bands; of buckets with the same members, one is enough.
+    small = buckets.where(F.col("n") <= BUCKET_ROWS).groupBy("n", "b", "members").agg(F.min("band").alias("band"))
+    rows = keys.join(small.select("band"), "band").join(classes.select("doc_id", "n_shingles", "registers").hint("merge"), "doc_id")
+    rows = rows.select("band", "doc_id", "n_shingles", "registers").repartition("band").sortWithinPartitions("band")
+    links = rows.mapInArrow(_screen(similarity), "a bigint, b bigint")
+    large = keys.join(buckets.where(F.col("n") > BUCKET_ROWS).select("band", "b"), "band").where("doc_id <> b")
+    return links.unionByName(large.select(F.col("doc_id").alias("a"), "b"))
+
+
 def spanning_links(ids: np.ndarray, labels: np.ndarray, sets: list[np.ndarray], similarity: int, from_rows: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all documents which any links among ``ids`` connect.
 
@@ -198,19 +270,16 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: int = SIMIL
     cluster's main component are then compared with every row of the cluster.
     """
     columns = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    fields = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
+    fields = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, registers binary"
     sketches = staged(columns.mapInArrow(_sketch(width), fields), "sketches")
 
     # Documents with equal sets are one class, known by its smallest id.
     same = ["n_shingles", "set_a", "set_b"]
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = usable.groupBy(*same).agg(F.min(F.struct("doc_id", "bands")).alias("one"))
+    classes = usable.groupBy(*same).agg(F.min_by(F.struct("doc_id", "bands", "registers"), "doc_id").alias("one"))
     classes = staged(classes.select(*same, "one.*"), "classes")
 
-    # Documents that share a band key are in one candidate cluster.
-    keys = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top")
-    clusters = connected_components(keys.join(shared, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
+    clusters = connected_components(candidate_links(classes, similarity))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
     members = staged(clusters.join(sizes, "component").withColumnRenamed("node", "doc_id"), "clusters")
 

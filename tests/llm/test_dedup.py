@@ -81,6 +81,18 @@ def test_near_duplicates_equal_brute_force(spark, prose, monkeypatch):
     assert got == _components(texts)
 
 
+def test_texts_that_share_a_passage_are_told_apart_by_registers(spark, prose, monkeypatch):
+    verified = []
+    confirm = near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda members, *rest: verified.append(members.count()) or confirm(members, *rest))
+    passage = " ".join(prose("passage", 130))
+    texts = [f"{passage} {' '.join(prose(f'own {n}', 150))}" for n in range(400)]
+    texts += [f"{texts[0]} end", f"{texts[1]} end"]
+    rows = near_duplicates(_docs(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows if not r.kept} == {400: 0, 401: 1}
+    assert sum(verified) <= 8  # of full texts; all others share many bands but no plausible partner
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     assert near_duplicates(_docs(spark, ["a"]).limit(0)).collect() == []
     rows = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c")], "doc_id long, text string")

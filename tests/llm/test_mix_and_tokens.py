@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -10,9 +11,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_benchmark_passages
+from corpus_pipeline import STAGES, drop_benchmark_passages, drop_near_copies, run
 from tally.llm.mixing import add_targets, mix
-from tally.llm.token_store import from_planes, read_token_files, to_planes, write_token_files
+from tally.llm.token_store import from_planes, read_token_files, to_planes, token_files_summary, write_token_files
 
 
 def test_targets_are_filled_by_weight_up_to_twice_the_size(spark):
@@ -78,3 +79,39 @@ def test_benchmark_passages_leave_without_an_id(spark, scratch, prose):
     kept = drop_benchmark_passages(spark, docs, f"{scratch}/tables")
     assert kept.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], rows[4]], key=str)
+
+
+def test_near_copies_leave_without_an_id(spark, prose):
+    text = " ".join(prose("copy", 60))
+    rows = [(None, text), (None, text), (None, f"{text} end"), (None, " "), (None, " "), (3, f"so {text}"), (4, "other")]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[3:], key=str)
+
+
+def test_token_summary_in_a_given_order(spark, prose):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [" ".join(prose(n, 20 + n)) for n in range(20)]
+    docs = spark.createDataFrame([(n, t, -n) for n, t in enumerate(texts)], "doc_id long, text string, place int").repartition(3)
+    tokenizer, start, want = Tokenizer.from_file(vocabulary), 0, []
+    for n, text in reversed([*enumerate(texts)]):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        want.append((n, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, token_files_summary(docs, vocabulary, order=("place",)).collect())) == sorted(want)
+
+
+def test_all_stages_on_a_small_folder(spark, scratch, prose):
+    item = " ".join(prose("item", 12))
+    # Toxic texts are made up: "vile" stands for their words.
+    texts = [" ".join(prose(n, 40) + ["vile"] * (n % 4 == 0)) for n in range(160)]
+    texts += [f"{texts[1]} end", f"{texts[2]} {item}"]
+    rows = [(n, t, "en", "ab"[n % 2]) for n, t in enumerate(texts)] + [(None, texts[3], "en", "a")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/t/documents.parquet")
+    spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(160)], "doc_id long, toxic int").write.parquet(f"{scratch}/t/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/t/benchmark.parquet")
+    tokens = sorted(run(spark, f"{scratch}/t").collect(), key=lambda r: r.start)
+    assert [name for name, _ in STAGES][-1] == "token files"
+    assert {r.doc_id for r in tokens} == {n for n in range(160) if n % 4}
+    assert all(a.start + a.n_tokens == b.start for a, b in zip(tokens, tokens[1:]))
+    half = [r.doc_id % 2 for r in tokens[: len(tokens) // 2]]  # sources lie interleaved, as in the whole
+    assert abs(np.mean(half) - np.mean([r.doc_id % 2 for r in tokens])) < 0.15
