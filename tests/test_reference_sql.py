@@ -21,6 +21,7 @@ MODULES = [
     "tally.plans.text",
     "tally.plans.lists",
     "tally.plans.feeds",
+    "tally.plans.totals",
     "tally.streaming.deliveries",
     "tally.streaming.words",
 ]
