@@ -22,6 +22,10 @@ MODULES = [
     "tally.plans.lists",
     "tally.plans.feeds",
     "tally.plans.totals",
+    "tally.plans.outages",
+    "tally.plans.scorecards",
+    "tally.plans.previews",
+    "tally.plans.people",
     "tally.streaming.deliveries",
     "tally.streaming.words",
 ]
