@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tally.sources import read_table
 
 # A feed is down when nothing arrives for this long although balls are bowled.
-SILENCE = F.expr("INTERVAL '5' MINUTE")
+SILENCE = "INTERVAL '5' MINUTE"
 # A ball bowled this shortly before an arrival is in transit, not held back.
-TRANSIT = F.expr("INTERVAL '1' MINUTE")
+TRANSIT = "INTERVAL '1' MINUTE"
 
 
 def _held_back(feed: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def _held_back(feed: DataFrame) -> DataFrame:
     arrivals = Window.partitionBy("match_id").orderBy("ingest_ts")
     silences = (
         feed.select("match_id", F.lag("ingest_ts").over(arrivals).alias("down_from"), F.col("ingest_ts").alias("down_to"))
-        .filter(F.col("down_to") > F.col("down_from") + SILENCE)
+        .filter(F.col("down_to") > F.col("down_from") + F.expr(SILENCE))
     )
-    held = (F.col("ball_ts") > F.col("down_from")) & (F.col("ball_ts") < F.col("down_to") - TRANSIT)
+    held = (F.col("ball_ts") > F.col("down_from")) & (F.col("ball_ts") < F.col("down_to") - F.expr(TRANSIT))
     return (
         silences.join(feed.select("match_id", "ball_ts"), "match_id")
         .filter(held)
