@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tally.plans import bank, cricket, text
+from tally.plans import bank, cricket, people, text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -58,6 +58,11 @@ def test_small_match_table_is_broadcast(spark, root):
     assert "BroadcastHashJoin" in plan(cricket.enriched_deliveries_job(spark, root))
 
 
+@pytest.mark.parametrize("job", [people.cast_circles_job], ids=lambda j: j.__name__)
+def test_people_and_their_links_are_never_broadcast(spark, root, job):
+    assert "Broadcast" not in plan(job(spark, root))
+
+
 @pytest.mark.parametrize(
     "job", [bank.credit_share_job, bank.housing_share_by_job_job, bank.client_field_profile_job, text.column_profile_job],
     ids=lambda j: j.__name__,
