@@ -58,7 +58,7 @@ def test_small_match_table_is_broadcast(spark, root):
     assert "BroadcastHashJoin" in plan(cricket.enriched_deliveries_job(spark, root))
 
 
-@pytest.mark.parametrize("job", [people.cast_circles_job], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [people.cast_circles_job, people.name_variants_job], ids=lambda j: j.__name__)
 def test_people_and_their_links_are_never_broadcast(spark, root, job):
     assert "Broadcast" not in plan(job(spark, root))
 
