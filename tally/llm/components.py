@@ -38,9 +38,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
-    """Join each link with the minimum of its node ``a``."""
+    """Join each link with the minimum of its node ``a``.
+
+    Spark's size estimates leave out that the minima are copied, so the join is
+    never left to choose a broadcast of them.
+    """
     copies = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    return links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)).cast("int")).join(copies, ["a", "part"])
+    return links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)).cast("int")).join(copies.hint("merge"), ["a", "part"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -190,7 +190,7 @@ def candidate_links(classes: DataFrame, similarity: int) -> DataFrame:
     buckets = staged(buckets.where("n > 1"), "buckets")
     # Similar documents share many bands; of buckets with the same members, one is enough.
     small = buckets.where(F.col("n") <= BUCKET_ROWS).groupBy("n", "b", "members").agg(F.min("band").alias("band"))
-    rows = keys.join(small.select("band"), "band").join(classes.select("doc_id", "n_shingles", "registers").hint("merge"), "doc_id")
+    rows = keys.join(small.select("band").hint("merge"), "band").join(classes.select("doc_id", "n_shingles", "registers").hint("merge"), "doc_id")
     rows = rows.select("band", "doc_id", "n_shingles", "registers").repartition("band").sortWithinPartitions("band")
     links = rows.mapInArrow(_screen(similarity), "a bigint, b bigint")
     large = keys.join(buckets.where(F.col("n") > BUCKET_ROWS).select("band", "b"), "band").where("doc_id <> b")
@@ -246,7 +246,7 @@ def _verify(width: int, similarity: int):
 def _links(members: DataFrame, texts: DataFrame, keys: list[str], width: int, similarity: int) -> DataFrame:
     """Confirmed links within each group of ``members`` (doc_id, keys, label, compare)."""
     return (
-        members.join(texts, "doc_id")
+        members.hint("merge").join(texts, "doc_id")
         .select(*keys, "doc_id", "text", "label", "compare")
         .groupBy(*keys)
         .applyInArrow(_verify(width, similarity), "a bigint, b bigint")
@@ -268,6 +268,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: int = SIMIL
     ``GROUP_ROWS`` rows are dealt out to groups that share some pivot rows,
     which joins nearly all that belongs together; the few rows left outside the
     cluster's main component are then compared with every row of the cluster.
+
+    Tables whose rows grow with the documents are joined by sorting and merging,
+    never by a broadcast, which would pass through the driver.
     """
     columns = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     fields = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, registers binary"
@@ -280,10 +283,11 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: int = SIMIL
     classes = staged(classes.select(*same, "one.*"), "classes")
 
     clusters = connected_components(candidate_links(classes, similarity))
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
-    members = staged(clusters.join(sizes, "component").withColumnRenamed("node", "doc_id"), "clusters")
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts")).where("parts > 1")
+    members = clusters.join(sizes, "component", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    members = staged(members.withColumnRenamed("node", "doc_id"), "clusters")
 
-    # Only rows in a cluster are compared.  Their number grows with the input, so the join is never a broadcast.
+    # Only rows in a cluster are compared.
     texts = columns.join(members.select("doc_id").hint("merge"), "doc_id")
     texts = staged(texts.dropDuplicates(["doc_id"]) if _repeats(sketches) else texts, "texts")
     part = lambda seed, n: F.pmod(F.xxhash64("doc_id", F.lit(seed)), n).cast("int")
@@ -299,11 +303,11 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: int = SIMIL
         links = links.unionByName(staged(_left_over(large, links, texts, part, width, similarity), "verified"))
 
     joined = connected_components(links).select(F.col("node").alias("class_id"), "component")
-    found = classes.select(*same, F.col("doc_id").alias("class_id")).join(joined, "class_id", "left")
+    found = classes.select(*same, F.col("doc_id").alias("class_id")).join(joined.hint("merge"), "class_id", "left")
     found = found.select(*same, F.coalesce("component", "class_id").alias("component_id"))
     return (
         sketches.select("doc_id", *same)
-        .join(found, same, "left")
+        .join(found.hint("merge"), same, "left")
         .select(
             "doc_id",
             "n_shingles",
@@ -321,9 +325,9 @@ def _repeats(sketches: DataFrame) -> bool:
 
 def _left_over(large: DataFrame, links: DataFrame, texts: DataFrame, part, width: int, similarity: int) -> DataFrame:
     """Links of large clusters' rows outside the main component with all rows of other components."""
-    inside = links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi")
+    inside = links.join(large.select(F.col("doc_id").alias("a")).hint("merge"), "a", "left_semi")
     found = connected_components(inside).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
-    rows = staged(large.join(found, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), "large")
+    rows = staged(large.join(found.hint("merge"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), "large")
     counts = rows.groupBy("component", "label").count()
     main = counts.groupBy("component").agg(F.max(F.struct("count", "label")).alias("m"), F.sum("count").alias("n"))
     main = main.select("component", F.col("m.label").alias("main"), (F.col("n") - F.col("m.count")).alias("others"))

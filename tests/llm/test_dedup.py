@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 
 from tally.llm import near_dedup
-from tally.llm.components import connected_components
+from tally.llm.components import _large_star, _small_star, connected_components
 from tally.llm.exact_dedup import ContentTable, deduplicate, one_space
 from tally.llm.near_dedup import near_duplicates, registers
+from tally.llm.staging import staged
 
 ODD = [None, "", " ", "\n\n", "a", "A", " a", "a  b\tc", "a b c", "a b", "é ü", "x " * 40_000]
 
@@ -111,3 +112,11 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(1, 40)] + [(100, n) for n in range(101, 130)] + [(7, 7), (None, 3), (500, 500)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**{n: 1 for n in range(1, 41)}, **{n: 100 for n in range(100, 130)}}
+
+
+def test_tables_that_grow_with_the_documents_are_never_broadcast(spark, prose):
+    links = staged(spark.range(9).selectExpr("id + 1 AS a", "id AS b"), "links")
+    texts = [" ".join(prose(n % 3, 40)) for n in range(6)]
+    for df in (_large_star(links), _small_star(links), near_duplicates(_docs(spark, texts))):
+        df.collect()
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
